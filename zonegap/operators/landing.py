@@ -109,3 +109,20 @@ def land_road_lines(ways: DataFrame) -> DataFrame:
         F.size("geometry").alias("n_vertices"),
         line.alias("geometry"),
     ).withColumn("length_deg", line_length(F.col("geometry")))
+
+
+# Reference SQL (DuckDB dialect) for the first occurrence of each element in every response.
+DEDUP_FIRST_SQL = """
+WITH resolved AS (
+  SELECT *,
+         (lat IS NOT NULL AND NOT isnan(lat) AND lon IS NOT NULL AND NOT isnan(lon)) AS own,
+         (center.lat IS NOT NULL AND NOT isnan(center.lat) AND center.lon IS NOT NULL
+          AND NOT isnan(center.lon)) AS from_center
+  FROM osm_nodes
+)
+SELECT area_name, query_name, fetched_at, osm_type, osm_id,
+       min(elem_pos) AS elem_pos, arg_min(version, elem_pos) AS version
+FROM resolved
+WHERE own OR from_center
+GROUP BY area_name, query_name, fetched_at, osm_type, osm_id
+"""

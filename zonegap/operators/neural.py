@@ -119,21 +119,40 @@ class MLPModels:
     sd: np.ndarray
     params: list[np.ndarray]
 
-    def prediction(self, m: int = 0) -> Column:
-        """Forward pass of model m as a column expression over the raw feature columns."""
-        acts = [(F.col(f).cast("double") - F.lit(float(self.mu[m, i]))) / F.lit(float(self.sd[m, i]))
+    def predict(self, df: DataFrame, out: str, m: int = 0) -> DataFrame:
+        """Add the forward pass of model m as column ``out``, one projection per layer.
+
+        Each hidden layer is materialized as columns before the next one reads it, so the plan
+        stays linear in the network size.
+        """
+        prev = [(F.col(f).cast("double") - F.lit(float(self.mu[m, i]))) / F.lit(float(self.sd[m, i]))
                 for i, f in enumerate(self.features)]
         n_layers = len(self.params) // 2
+        cur = df
         for li in range(n_layers):
             w, b = self.params[2 * li][m], self.params[2 * li + 1][m]
-            nxt = []
+            names = [f"_l{li}_{h}" for h in range(w.shape[0])]
+            units = []
             for h in range(w.shape[0]):
                 z = F.lit(float(b[h]))
-                for i, a in enumerate(acts):
+                for i, a in enumerate(prev):
                     z = z + F.lit(float(w[h, i])) * a
-                nxt.append(F.greatest(z, F.lit(0.0)) if li < n_layers - 1 else z)
-            acts = nxt
-        return acts[0]
+                units.append((F.greatest(z, F.lit(0.0)) if li < n_layers - 1 else z).alias(names[h]))
+            cur = cur.select("*", *units)
+            prev = [F.col(n) for n in names]
+        temp = [f"_l{li}_{h}" for li in range(n_layers) for h in range(self.params[2 * li][m].shape[0])]
+        return cur.withColumn(out, prev[0]).drop(*temp)
+
+    def predict_arrays(self, x: np.ndarray, m: np.ndarray) -> np.ndarray:
+        """Forward pass in numpy: row r uses model m[r]."""
+        xs = (x - self.mu[m]) / self.sd[m]
+        a = xs
+        n_layers = len(self.params) // 2
+        for li in range(n_layers):
+            w, b = self.params[2 * li][m], self.params[2 * li + 1][m]
+            z = np.einsum("ni,nhi->nh", a, w) + b
+            a = np.maximum(z, 0.0) if li < n_layers - 1 else z
+        return a[:, 0]
 
     def parameter_rows(self, m: int = 0) -> list[tuple[int, int, int | None, float]]:
         rows = []
@@ -282,12 +301,22 @@ def assign_folds(df: DataFrame, key: str = ZONE_KEY, folds: int | None = None, s
     return ranked.withColumn("fold", ((F.col("_r") - 1) % folds).cast("int")).drop("_h", "_r"), folds
 
 
-def out_of_fold_prediction(models: MLPModels, n_models: int, fold: str = "fold") -> Column:
-    expr = None
-    for m in range(n_models):
-        branch = models.prediction(m)
-        expr = F.when(F.col(fold) == m, branch) if expr is None else expr.when(F.col(fold) == m, branch)
-    return expr
+def out_of_fold_predict(df: DataFrame, models: MLPModels, keep: list[str], out: str = "y_predicted",
+                        fold: str = "fold") -> DataFrame:
+    """Predict every row with the model of its own fold, in Arrow batches."""
+    feats = list(models.features)
+    cols = keep + [c for c in feats if c not in keep] + ([fold] if fold not in keep else [])
+    schema = df.select(*keep).schema.add(out, "double")
+
+    def run(batches):
+        for pdf in batches:
+            x = pdf[feats].to_numpy(dtype=float)
+            m = pdf[fold].to_numpy().astype(int)
+            res = pdf[keep].copy()
+            res[out] = models.predict_arrays(x, m) if len(pdf) else np.zeros(0)
+            yield res
+
+    return df.select(*cols).mapInPandas(run, schema)
 
 
 def split_summary(df: DataFrame, y: str, split: str = "split") -> DataFrame:

@@ -9,13 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonegap.functions.text import (
-    fill_zero,
-    pad_code,
-    parse_number,
-    parse_plain_decimal_or_zero,
-    zone_from_number,
-)
+from zonegap.functions.text import fill_zero, pad_code, parse_plain_decimal_or_zero, zone_from_number
 
 ZONE_KEY = "arrondissement_code"
 DEFAULT_PREFIX = "75"
@@ -92,12 +86,54 @@ def key_set_diff(zones: DataFrame, observed: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-__all__ = [
-    "parse_number",
-    "zone_population",
-    "terrace_surface",
-    "zone_terrace_surface",
-    "zone_school_count",
-    "zone_codes_normalized",
-    "key_set_diff",
-]
+# Reference SQL (DuckDB dialect, tables registered under their names) for the per-zone aggregates.
+# lpad truncates longer text there, so codes are padded to greatest(length, n).
+ZONE_POPULATION_SQL = """
+SELECT right(lpad(COM, CAST(greatest(length(COM), 5) AS INTEGER), '0'), 2) AS arrondissement_code,
+       sum(coalesce(CASE WHEN isnan(P22_POP) THEN NULL ELSE P22_POP END, 0.0)) AS x1_population
+FROM census_population
+WHERE starts_with(lpad(COM, CAST(greatest(length(COM), 5) AS INTEGER), '0'), '75')
+GROUP BY 1
+"""
+
+ZONE_TERRACE_SURFACE_SQL = r"""
+WITH parsed AS (
+  SELECT CASE WHEN regexp_full_match(arrondissement, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+              THEN CAST(trim(arrondissement) AS DOUBLE) END AS code_num,
+         CASE WHEN regexp_full_match(longueur, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
+              THEN CAST(trim(longueur) AS DOUBLE) ELSE 0.0 END AS l,
+         CASE WHEN regexp_full_match(largeur, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
+              THEN CAST(trim(largeur) AS DOUBLE) ELSE 0.0 END AS w
+  FROM terrace_permits
+)
+SELECT lpad(right(CAST(CAST(trunc(code_num) AS BIGINT) AS VARCHAR), 2), 2, '0') AS arrondissement_code,
+       sum(l * w) AS x6_terrasse_surface_m2
+FROM parsed
+WHERE code_num IS NOT NULL
+GROUP BY 1
+"""
+
+ZONE_SCHOOL_COUNT_SQL = """
+WITH dated AS (SELECT * FROM school_rolls WHERE annee_scol IS NOT NULL),
+latest AS (SELECT source_file, max(annee_scol) AS annee_scol FROM dated GROUP BY 1)
+SELECT right(lpad(d.arr_insee, CAST(greatest(length(d.arr_insee), 5) AS INTEGER), '0'), 2) AS arrondissement_code,
+       count(*) AS x7_school_count
+FROM dated d JOIN latest l ON d.source_file = l.source_file AND d.annee_scol = l.annee_scol
+WHERE d.arr_insee IS NOT NULL AND starts_with(d.arr_insee, '75')
+GROUP BY 1
+"""
+
+ZONE_CODES_NORMALIZED_SQL = r"""
+SELECT DISTINCT 'population' AS source, COM AS raw_code,
+       right(lpad(COM, CAST(greatest(length(COM), 5) AS INTEGER), '0'), 2) AS zone_code
+FROM census_population
+UNION ALL
+SELECT DISTINCT 'terraces', arrondissement,
+       CASE WHEN regexp_full_match(arrondissement, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+            THEN lpad(right(CAST(CAST(trunc(CAST(trim(arrondissement) AS DOUBLE)) AS BIGINT) AS VARCHAR), 2), 2, '0')
+       END
+FROM terrace_permits
+UNION ALL
+SELECT DISTINCT 'schools', arr_insee, lpad(right(arr_insee, 2), CAST(greatest(length(right(arr_insee, 2)), 2) AS INTEGER), '0')
+FROM school_rolls
+"""

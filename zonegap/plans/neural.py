@@ -45,11 +45,8 @@ class NeuralRun:
 
     @cached_property
     def predictions(self) -> DataFrame:
-        pred = self.split.select(
-            ZONE_KEY,
-            F.col(TARGET).cast("double").alias("y_observed"),
-            self.model.prediction(0).alias("y_predicted"),
-            "split",
+        pred = self.model.predict(self.split, "y_predicted").withColumn(
+            "y_observed", F.col(TARGET).cast("double")
         )
         return pred.withColumn("residual", F.col("y_observed") - F.col("y_predicted")).select(
             ZONE_KEY, "y_observed", "y_predicted", "residual", "split"
@@ -64,12 +61,8 @@ class NeuralRun:
     def out_of_fold(self) -> DataFrame:
         df, n_models = self.folded
         models = neural.fit_mlp(df, FEATURES, TARGET, fold="fold", n_models=n_models, cfg=self.cfg)
-        return df.select(
-            ZONE_KEY,
-            "fold",
-            F.col(TARGET).cast("double").alias("y_observed"),
-            neural.out_of_fold_prediction(models, n_models).alias("y_predicted"),
-        )
+        base = df.withColumn("y_observed", F.col(TARGET).cast("double"))
+        return neural.out_of_fold_predict(base, models, [ZONE_KEY, "fold", "y_observed"]).persist()
 
     def metrics(self) -> DataFrame:
         """Long (model, split, metric, value): mlp on train, test, loocv; linear on all zones."""
