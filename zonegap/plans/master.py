@@ -20,8 +20,8 @@ ZONE_NAME = zones.ZONE_NAME
 MASTER_COLUMNS = [ZONE_KEY, ZONE_NAME, TARGET] + FEATURES
 
 
-def point_counts(points: DataFrame, layer: spatial.RegionLayer) -> DataFrame:
-    """Target, commerce and transport points strictly inside each zone, in one pass over the points."""
+def point_counts(points: DataFrame, layer: spatial.RegionLayer, key: str = ZONE_KEY) -> DataFrame:
+    """Target, commerce and transport points strictly inside each region, in one pass over the points."""
     flagged = points.select(
         "lon",
         "lat",
@@ -30,7 +30,7 @@ def point_counts(points: DataFrame, layer: spatial.RegionLayer) -> DataFrame:
         ((F.col("query_name") == "transport") & selection.is_transport()).cast("long").alias("s"),
     ).where((F.col("t") + F.col("c") + F.col("s")) > 0)
     inside = spatial.point_in_regions(flagged, layer, "lon", "lat", "_zone").where(F.col("_zone").isNotNull())
-    return inside.groupBy(F.col("_zone").alias(ZONE_KEY)).agg(
+    return inside.groupBy(F.col("_zone").alias(key)).agg(
         F.sum("t").alias(TARGET),
         F.sum("c").alias("x2_commerce_restaurant_count"),
         F.sum("s").alias("x3_transport_station_count"),
