@@ -53,8 +53,10 @@ def roads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_counts(points_in_zone: DataFrame, zone_col: str, out: str) -> DataFrame:
     """Points per zone; points in no zone are dropped and empty zones are absent."""
+    # The NULL zone is dropped after grouping, by a condition that also reads the count: a filter on
+    # the zone alone would be pushed below the projection computing it and run the test twice.
     return (
-        points_in_zone.where(F.col(zone_col).isNotNull())
-        .groupBy(F.col(zone_col).alias(zones.ZONE_KEY))
+        points_in_zone.groupBy(F.col(zone_col).alias(zones.ZONE_KEY))
         .agg(F.count(F.lit(1)).alias(out))
+        .where(F.col(zones.ZONE_KEY).isNotNull() | F.col(out).isNull())
     )

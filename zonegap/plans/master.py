@@ -29,7 +29,9 @@ def point_counts(points: DataFrame, layer: spatial.RegionLayer, key: str = ZONE_
         ((F.col("query_name") == "commerce") & selection.is_commerce()).cast("long").alias("c"),
         ((F.col("query_name") == "transport") & selection.is_transport()).cast("long").alias("s"),
     ).where((F.col("t") + F.col("c") + F.col("s")) > 0)
-    inside = spatial.point_in_regions(flagged, layer, "lon", "lat", "_zone").where(F.col("_zone").isNotNull())
+    inside = spatial.point_in_regions(flagged, layer, "lon", "lat", "_zone")
+    # The row of points in no region (NULL key) is kept: the left join onto the regions drops it,
+    # while a filter on the key would be pushed below the projection and run the test twice.
     return inside.groupBy(F.col("_zone").alias(key)).agg(
         F.sum("t").alias(TARGET),
         F.sum("c").alias("x2_commerce_restaurant_count"),
