@@ -162,7 +162,9 @@ def clip_segments(df: DataFrame, layer: RegionLayer) -> DataFrame:
     sub = band_subsegments(df, h)
     bands = layer.bands()
     side = F.broadcast(bands) if layer._broadcast else bands
-    joined = sub.join(side, "band", "left")
+    # Inner join: a piece in a band that no boundary edge reaches lies in no region, since any
+    # region containing it would have edges crossing its horizontal line inside that band.
+    joined = sub.join(side, "band")
     keep = [c for c in df.columns]
     pieces = clip_pieces(joined, "edges", keep)
     rx, ry = F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")
@@ -194,14 +196,16 @@ def line_segments(df: DataFrame, line: str, keep: list[str], dedup_retrace: bool
         lambda i: F.struct(F.col(line)[i].alias("a"), F.col(line)[i + 1].alias("b")),
     )
     seg = F.filter(seg, lambda s: s["a"] != s["b"])
+    rows = df.where(F.size(line) >= 2)
     if dedup_retrace:
-        seg = F.array_distinct(
-            F.transform(
-                seg,
-                lambda s: F.struct(F.least(s["a"], s["b"]).alias("a"), F.greatest(s["a"], s["b"]).alias("b")),
-            )
+        # Normalize direction, sort, and keep each segment once: O(n log n) inside the row.
+        norm = F.transform(
+            seg, lambda s: F.struct(F.least(s["a"], s["b"]).alias("a"), F.greatest(s["a"], s["b"]).alias("b"))
         )
-    rows = df.where(F.size(line) >= 2).select(*keep, F.explode(seg).alias("s"))
+        rows = rows.select(*keep, F.array_sort(norm).alias("_segs"))
+        srt = F.col("_segs")
+        seg = F.filter(srt, lambda s, i: (i == 0) | (s != srt[F.greatest(i - 1, F.lit(0))]))
+    rows = rows.select(*keep, F.explode(seg).alias("s"))
     return rows.select(
         *keep,
         F.col("s.a.x").alias("ax"),
