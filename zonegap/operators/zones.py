@@ -170,11 +170,11 @@ def edges_area_m2(edges: DataFrame) -> DataFrame:
 
 
 def build_zones(layer: DataFrame, prefix: str = DEFAULT_PREFIX, expected: list[str] | None = None,
-                validate: bool = True, with_outline: bool = True) -> DataFrame:
+                validate: bool = True, with_outline: bool = True, edges: DataFrame | None = None) -> DataFrame:
     """Zones dissolved from tracts: code, name, code_insee, n_tracts, area_m2 (and outline geometry).
 
     Fails (before anything is written) when a code is missing, unexpected or repeated, or a zone
-    geometry is null or empty.
+    geometry is null or empty. ``edges`` may pass the dissolved outlines when they are already built.
     """
     if validate:
         validate_zones(layer, prefix, expected)
@@ -184,7 +184,7 @@ def build_zones(layer: DataFrame, prefix: str = DEFAULT_PREFIX, expected: list[s
         F.first("code_insee").alias("code_insee"),
         F.count(F.lit(1)).alias("n_tracts"),
     )
-    edges = zone_edges(layer, prefix).persist()
+    edges = edges if edges is not None else zone_edges(layer, prefix).persist()
     area = edges_area_m2(edges).withColumnRenamed("k", ZONE_KEY)
     zones = attrs.join(area, ZONE_KEY, "left")
     if with_outline:

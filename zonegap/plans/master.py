@@ -58,8 +58,8 @@ def master_frame(spark: SparkSession, data_dir: str, prefix: str = zones.DEFAULT
                  with_outline: bool = True) -> DataFrame:
     """Build (lazily, apart from the zone set validation) the master table with zone outlines."""
     tract_layer = common.tracts(spark, data_dir)
-    zs = zones.build_zones(tract_layer, prefix, with_outline=with_outline)
     layer = zones.zone_region_layer(tract_layer, prefix)
+    zs = zones.build_zones(tract_layer, prefix, with_outline=with_outline, edges=layer.edges)
     pts = point_counts(common.points(spark, data_dir), layer)
     green = spatial.clip_polygon_areas(common.green_layer(spark, data_dir), "green_id", "geometry", layer)
     green = green.groupBy(F.col("region").alias(ZONE_KEY)).agg(F.sum("area_m2").alias("x4_green_area_m2"))
