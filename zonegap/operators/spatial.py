@@ -28,6 +28,8 @@ from zonegap.functions.planar import EDGE, clip_pieces, with_strict_region
 
 DEFAULT_BAND_HEIGHT = 0.002
 DEFAULT_BROADCAST_MAX_EDGES = 2_000_000
+# Segments covering up to MAX_SPAN + 1 bands are clipped whole.
+MAX_SPAN = 8
 
 
 def polygon_edges(df: DataFrame, key: str, geometry: str, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -89,20 +91,22 @@ def _band(y: Column, h: float) -> Column:
     return F.floor(y / F.lit(h)).cast("long")
 
 
-def band_table(edges: DataFrame, h: float) -> DataFrame:
-    """(band, edges) with every edge listed in each band its y-range reaches, padded by one band."""
+def band_table(edges: DataFrame, h: float, max_span: int = MAX_SPAN) -> DataFrame:
+    """(band, span, edges): the edges reaching any of the bands band..band+span, for span 0..max_span.
+
+    An edge is listed for every band its y-range reaches, padded by one band on each side. A
+    segment covering up to ``max_span + 1`` bands finds all the edges it can meet in one row, so
+    it is only ever cut where it really crosses a boundary.
+    """
     lo = _band(F.least("ay", "by"), h) - 1
     hi = _band(F.greatest("ay", "by"), h) + 1
-    return (
-        edges.select(
-            F.explode(F.sequence(lo, hi)).alias("band"),
-            F.struct(
-                F.col("k").cast("string").alias("k"), "ax", "ay", "bx", "by"
-            ).cast(EDGE).alias("e"),
-        )
-        .groupBy("band")
-        .agg(F.collect_list("e").alias("edges"))
+    e = F.struct(F.col("k").cast("string").alias("k"), "ax", "ay", "bx", "by").cast(EDGE)
+    spans = edges.select(e.alias("e"), lo.alias("lo"), hi.alias("hi"),
+                         F.explode(F.sequence(F.lit(0), F.lit(max_span))).alias("span"))
+    keyed = spans.select(
+        "e", "span", F.explode(F.sequence(F.col("lo") - F.col("span"), F.col("hi"))).alias("band")
     )
+    return keyed.groupBy("band", "span").agg(F.collect_list("e").alias("edges"))
 
 
 @dataclass
@@ -126,11 +130,15 @@ class RegionLayer:
             self._broadcast = entries <= self.broadcast_max_edges
         return self._bands
 
+    def side(self) -> DataFrame:
+        """The band table, broadcast when its counted size allows."""
+        bands = self.bands()
+        return F.broadcast(bands) if self._broadcast else bands
+
     def attach(self, df: DataFrame, y: Column) -> DataFrame:
         """Join each row to the edges of the band holding ``y`` (column ``edges``)."""
-        bands = self.bands()
-        side = F.broadcast(bands) if self._broadcast else bands
-        return df.withColumn("band", _band(y, self.band_height)).join(side, "band", "left").drop("band")
+        keyed = df.withColumn("band", _band(y, self.band_height)).withColumn("span", F.lit(0))
+        return keyed.join(self.side(), ["band", "span"], "left").drop("band", "span")
 
 
 def point_in_regions(df: DataFrame, layer: RegionLayer, x: str, y: str, out: str) -> DataFrame:
@@ -139,17 +147,31 @@ def point_in_regions(df: DataFrame, layer: RegionLayer, x: str, y: str, out: str
     return with_strict_region(joined, x, y, "edges", out).drop("edges")
 
 
-def band_subsegments(df: DataFrame, h: float) -> DataFrame:
-    """Split segments (ax, ay, bx, by) into their parts per band: adds band, ta, tb."""
+def band_subsegments(df: DataFrame, h: float, max_span: int = MAX_SPAN) -> DataFrame:
+    """Key segments (ax, ay, bx, by) by the bands they cover: adds band, span, ta, tb.
+
+    A segment covering at most ``max_span + 1`` bands stays whole (ta = 0, tb = 1). A longer one
+    is split into chunks of that many bands, each with its parameter range.
+    """
     ymin, ymax = F.least("ay", "by"), F.greatest("ay", "by")
-    flat = F.col("ay") == F.col("by")
-    exploded = df.withColumn("band", F.explode(F.sequence(_band(ymin, h), _band(ymax, h))))
+    b_lo, b_hi = _band(ymin, h), _band(ymax, h)
+    width = max_span + 1
+    n_chunks = F.floor((b_hi - b_lo) / F.lit(width)).cast("int")
+    chunked = df.withColumn("_b_lo", b_lo).withColumn("_b_hi", b_hi).withColumn(
+        "_c", F.explode(F.sequence(F.lit(0), n_chunks))
+    )
+    first = F.col("_b_lo") + F.col("_c") * width
+    last = F.least(F.col("_b_hi"), first + width - 1)
     dy = F.col("by") - F.col("ay")
-    t_lo = (F.col("band") * F.lit(h) - F.col("ay")) / dy
-    t_hi = ((F.col("band") + 1) * F.lit(h) - F.col("ay")) / dy
-    ta = F.when(flat, F.lit(0.0)).otherwise(F.greatest(F.lit(0.0), F.least(t_lo, t_hi)))
-    tb = F.when(flat, F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(t_lo, t_hi)))
-    return exploded.withColumn("ta", ta).withColumn("tb", tb).where(F.col("tb") > F.col("ta"))
+    single = F.col("_b_hi") - F.col("_b_lo") <= max_span
+    t_lo = (first * F.lit(h) - F.col("ay")) / dy
+    t_hi = ((last + 1) * F.lit(h) - F.col("ay")) / dy
+    ta = F.when(single, F.lit(0.0)).otherwise(F.greatest(F.lit(0.0), F.least(t_lo, t_hi)))
+    tb = F.when(single, F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(t_lo, t_hi)))
+    out = chunked.select(
+        *df.columns, first.alias("band"), (last - first).cast("int").alias("span"), ta.alias("ta"), tb.alias("tb")
+    )
+    return out.where(F.col("tb") > F.col("ta"))
 
 
 def clip_segments(df: DataFrame, layer: RegionLayer) -> DataFrame:
@@ -158,13 +180,10 @@ def clip_segments(df: DataFrame, layer: RegionLayer) -> DataFrame:
     One row per (segment piece, region) with columns k, t0, t1, border, same_dir and the piece's
     end points px0, py0, px1, py1 in degrees.
     """
-    h = layer.band_height
-    sub = band_subsegments(df, h)
-    bands = layer.bands()
-    side = F.broadcast(bands) if layer._broadcast else bands
-    # Inner join: a piece in a band that no boundary edge reaches lies in no region, since any
-    # region containing it would have edges crossing its horizontal line inside that band.
-    joined = sub.join(side, "band")
+    sub = band_subsegments(df, layer.band_height)
+    # Inner join: a segment whose bands no boundary edge reaches lies in no region, since any
+    # region containing part of it would have edges crossing its horizontal lines in those bands.
+    joined = sub.join(layer.side(), ["band", "span"])
     keep = [c for c in df.columns]
     pieces = clip_pieces(joined, "edges", keep)
     rx, ry = F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")
@@ -280,33 +299,22 @@ def clip_polygon_areas(polys: DataFrame, key: str, geometry: str, layer: RegionL
         )
     )
     per_band = base.select(
-        "pid", "ox", "oy", poly_edges.alias("pe"),
+        "pid", "ox", "oy", poly_edges.alias("pe"), _band(ymin, h).alias("g_lo"),
         F.explode(F.sequence(_band(ymin, h), _band(ymax, h))).alias("band"),
+    ).withColumn("span", F.lit(0))
+    cand = per_band.join(layer.side(), ["band", "span"]).select(
+        "pid", "ox", "oy", "band", "g_lo", "pe", F.explode("edges").alias("re")
     )
-    bands = layer.bands()
-    side = F.broadcast(bands) if layer._broadcast else bands
-    cand = per_band.join(side, "band").select(
-        "pid", "ox", "oy", "band", "pe", F.explode("edges").alias("re")
-    )
-    # Keep only the part of each region edge inside this band, so an edge met in several bands
-    # is split rather than counted twice.
+    # A region edge is listed in every band it reaches (padded by one); keep the pair only in the
+    # first band shared with the polygon, so each edge is clipped whole and once.
     re_seg = cand.select(
-        "pid", "ox", "oy", "pe", "band",
+        "pid", "ox", "oy", "pe", "band", "g_lo",
         F.col("re.k").alias("region"),
         F.col("re.ax").alias("ax"), F.col("re.ay").alias("ay"),
         F.col("re.bx").alias("bx"), F.col("re.by").alias("by"),
     )
-    flat = F.col("ay") == F.col("by")
-    in_band = F.when(flat, _band(F.col("ay"), h) == F.col("band")).otherwise(
-        (_band(F.least("ay", "by"), h) <= F.col("band")) & (_band(F.greatest("ay", "by"), h) >= F.col("band"))
-    )
-    re_seg = re_seg.where(in_band)
-    dy = F.col("by") - F.col("ay")
-    t_lo = (F.col("band") * F.lit(h) - F.col("ay")) / dy
-    t_hi = ((F.col("band") + 1) * F.lit(h) - F.col("ay")) / dy
-    ta = F.when(flat, F.lit(0.0)).otherwise(F.greatest(F.lit(0.0), F.least(t_lo, t_hi)))
-    tb = F.when(flat, F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(t_lo, t_hi)))
-    re_seg = re_seg.withColumn("ta", ta).withColumn("tb", tb)
+    first_shared = F.greatest(F.col("g_lo"), _band(F.least("ay", "by"), h) - 1)
+    re_seg = re_seg.where(F.col("band") == first_shared).withColumn("ta", F.lit(0.0)).withColumn("tb", F.lit(1.0))
     re_pieces = clip_pieces(re_seg, "pe", ["pid", "ox", "oy", "region"]).where(~F.col("border"))
     rx, ry = F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")
     part2 = re_pieces.select(
