@@ -2,7 +2,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from zonegap.operators import landing, tables
+from zonegap.operators import landing, selection, tables
 from zonegap.plans import layers
 
 ORACLES = {
@@ -11,6 +11,10 @@ ORACLES = {
     "zone_school_count": tables.ZONE_SCHOOL_COUNT_SQL,
     "zone_codes_normalized": tables.ZONE_CODES_NORMALIZED_SQL,
     "dedup_first": landing.DEDUP_FIRST_SQL,
+    "target_points": selection.TARGET_POINTS_SQL,
+    "commerce_points": selection.COMMERCE_POINTS_SQL,
+    "transport_points": selection.TRANSPORT_POINTS_SQL,
+    "road_ways": selection.ROAD_WAYS_SQL,
 }
 
 
@@ -28,7 +32,7 @@ def test_matches_reference_sql(spark, data_root, name, folder):
     d = f"{data_root}/{folder}"
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ["census_population", "terrace_permits", "school_rolls", "osm_nodes"]:
+    for t in ["census_population", "terrace_permits", "school_rolls", "osm_nodes", "osm_ways"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{d}/{t}.parquet')")
     expected = sorted((tuple(_norm(v) for v in r) for r in con.execute(ORACLES[name]).fetchall()), key=repr)
     got = sorted((tuple(_norm(v) for v in r) for r in getattr(layers, name)(spark, d).collect()), key=repr)
@@ -69,8 +73,11 @@ def test_land_map_points_dedup_rules(spark):
         ("A", "waste_basket", t2, 1, "node", 1, 2.0, 2.0, None, {"amenity": "waste_basket", "name": "a"}),
         ("A", "waste_basket", t2, 2, "node", 1, 3.0, 3.0, None, {"amenity": "waste_basket", "name": "b"}),
         ("A", "waste_basket", t2, 3, "way", 1, 5.0, None, (4.0, 4.5), {"amenity": "waste_basket"}),
+        ("A", "waste_basket", t2, 4, "relation", 1, None, 7.0, (6.0, 6.5), {"amenity": "waste_basket"}),
+        ("A", "waste_basket", t2, 5, "relation", 2, float("nan"), 7.0, None, {"amenity": "waste_basket"}),
         ("A", "waste_basket", t1, 0, "node", 9, 1.0, 1.0, None, {"amenity": "waste_basket"}),
     ]
     df = spark.createDataFrame(rows, schema)
     got = {(r["osm_type"], r["osm_id"]): (r["name"], r["lat"], r["lon"]) for r in landing.land_map_points(df).collect()}
-    assert got == {("node", 1): ("a", 2.0, 2.0), ("way", 1): (None, 4.0, 4.5)}
+    # A half-present own pair is replaced whole by the centre, whichever half is missing.
+    assert got == {("node", 1): ("a", 2.0, 2.0), ("way", 1): (None, 4.0, 4.5), ("relation", 1): (None, 6.0, 6.5)}

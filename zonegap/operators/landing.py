@@ -31,7 +31,8 @@ def resolve_coordinates(df: DataFrame) -> DataFrame:
     own = _present(F.col("lat")) & _present(F.col("lon"))
     lat = F.when(own, F.col("lat")).otherwise(F.col("center.lat"))
     lon = F.when(own, F.col("lon")).otherwise(F.col("center.lon"))
-    out = df.withColumn("lat", lat).withColumn("lon", lon)
+    # Both columns are replaced together: the second test must still see the original lat.
+    out = df.withColumns({"lat": lat, "lon": lon})
     return out.where(_present(F.col("lat")) & _present(F.col("lon")))
 
 
@@ -126,3 +127,41 @@ FROM resolved
 WHERE own OR from_center
 GROUP BY area_name, query_name, fetched_at, osm_type, osm_id
 """
+
+
+# Reference SQL (DuckDB dialect) for the landed point layer without its tag columns: the latest
+# fetch per (area, query), coordinates resolved, first occurrence of each element in file order.
+LANDED_POINTS_SQL = """
+WITH latest AS (
+  SELECT * FROM osm_nodes
+  QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY area_name, query_name)
+), resolved AS (
+  SELECT area_name, query_name, osm_type, osm_id, elem_pos, tags,
+         CASE WHEN own THEN lat ELSE center.lat END AS lat,
+         CASE WHEN own THEN lon ELSE center.lon END AS lon
+  FROM (SELECT *, (lat IS NOT NULL AND NOT isnan(lat) AND lon IS NOT NULL AND NOT isnan(lon)) AS own
+        FROM latest)
+)
+SELECT area_name, query_name, osm_type, osm_id,
+       map_extract_value(arg_min_null(tags, elem_pos), 'amenity') AS amenity,
+       map_extract_value(arg_min_null(tags, elem_pos), 'shop') AS shop,
+       map_extract_value(arg_min_null(tags, elem_pos), 'railway') AS railway,
+       map_extract_value(arg_min_null(tags, elem_pos), 'public_transport') AS public_transport,
+       arg_min(lat, elem_pos) AS lat, arg_min(lon, elem_pos) AS lon
+FROM resolved
+WHERE lat IS NOT NULL AND NOT isnan(lat) AND lon IS NOT NULL AND NOT isnan(lon)
+GROUP BY area_name, query_name, osm_type, osm_id
+"""
+
+# Reference SQL (DuckDB dialect) for the landed line layer's keys and highway tag: the latest fetch
+# per area, lines of at least two vertices, first occurrence of each element in file order.
+LANDED_LINES_SQL = """
+WITH latest AS (
+  SELECT * FROM osm_ways
+  QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY area_name)
+)
+SELECT area_name, osm_type, osm_id, map_extract_value(arg_min_null(tags, elem_pos), 'highway') AS highway
+FROM latest
+WHERE geometry IS NOT NULL AND len(geometry) >= 2
+GROUP BY area_name, osm_type, osm_id
+"""

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonegap.operators.landing import LANDED_LINES_SQL, LANDED_POINTS_SQL
+
 # Amenity that is the modelled target.
 TARGET_AMENITY = "waste_basket"
 # Amenity values counted as restaurants and bars, beside any shop.
@@ -55,3 +57,34 @@ def transport_points(points: DataFrame, query: str = "transport") -> DataFrame:
 
 def road_ways(lines: DataFrame) -> DataFrame:
     return lines.where(is_road())
+
+
+def _quoted(values: list[str]) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+# Reference SQL (DuckDB dialect) for each selection, over the landed layers above.
+TARGET_POINTS_SQL = f"""
+WITH landed AS ({LANDED_POINTS_SQL})
+SELECT area_name, osm_type, osm_id, lat, lon FROM landed
+WHERE query_name = 'waste_basket' AND amenity = '{TARGET_AMENITY}'
+"""
+
+COMMERCE_POINTS_SQL = f"""
+WITH landed AS ({LANDED_POINTS_SQL})
+SELECT area_name, osm_type, osm_id, shop, amenity, lat, lon FROM landed
+WHERE query_name = 'commerce' AND (shop IS NOT NULL OR amenity IN ({_quoted(COMMERCE_AMENITIES)}))
+"""
+
+TRANSPORT_POINTS_SQL = f"""
+WITH landed AS ({LANDED_POINTS_SQL})
+SELECT area_name, osm_type, osm_id, railway, public_transport, lat, lon FROM landed
+WHERE query_name = 'transport'
+  AND (railway IN ({_quoted(STATION_RAILWAYS)}) OR public_transport = 'station' OR amenity = 'bus_station')
+"""
+
+ROAD_WAYS_SQL = f"""
+WITH landed AS ({LANDED_LINES_SQL})
+SELECT area_name, osm_id, highway FROM landed
+WHERE osm_type = 'way' AND highway IN ({_quoted(ROAD_HIGHWAYS)})
+"""
