@@ -1,7 +1,10 @@
 """Named sources: each name resolves to a path, a format, a schema and reader options.
 
-A data folder holds one Parquet table per source (``<folder>/<name>.parquet``). Delimited-text and
-JSON entries can be registered beside them with their own options; every read goes through
+A data folder holds one Parquet table per source (``<folder>/<name>.parquet``). Entries in the raw
+formats the sources are published in can be registered instead, with their own options:
+delimited text (``csv``), JSON lines (``json``), zipped delimited text (``zip_csv``, option
+``member``), GeoJSON (``geojson``, option ``lines`` for one feature per line) and fetched map
+responses (``map_response``, options ``area_name`` and ``query_name``). Every read goes through
 ``read_source`` so that schemas are explicit and codes stay text.
 """
 
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zonegap.sources.files import read_geojson, read_map_response, read_zipped_csv
 from zonegap.sources.schemas import RAW_SCHEMAS
 
 # Reader options for delimited text: the separator is ';', quotes are doubled inside quoted fields
@@ -49,7 +53,7 @@ def read_source(spark: SparkSession, name: str, data_dir: str, catalog: dict[str
     """Read a named source with its explicit schema; unknown names and formats raise."""
     src = resolve(name, data_dir, catalog)
     path = source_path(src, data_dir)
-    reader = spark.read.options(**src.options)
+    reader = spark.read.options(**{k: v for k, v in src.options.items() if src.fmt in ("parquet", "csv", "json")})
     if src.schema is not None:
         reader = reader.schema(src.schema)
     if src.fmt == "parquet":
@@ -58,6 +62,14 @@ def read_source(spark: SparkSession, name: str, data_dir: str, catalog: dict[str
         return reader.options(**CSV_OPTIONS).csv(path)
     if src.fmt == "json":
         return reader.json(path)
+    opts = dict(src.options)
+    if src.fmt == "zip_csv":
+        return read_zipped_csv(spark, path, src.schema, member=opts.get("member"), sep=opts.get("sep", ";"))
+    if src.fmt == "geojson":
+        return read_geojson(spark, path, src.schema, geometry=opts.get("geometry", "geometry"),
+                            one_feature_per_line=opts.get("lines", "false") == "true")
+    if src.fmt == "map_response":
+        return read_map_response(spark, path, src.schema, opts["area_name"], opts["query_name"])
     raise ValueError(f"unknown format {src.fmt!r} for source {name!r}")
 
 
