@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,10 +58,3 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's private intermediate tables."""
     return f"{output_root(spark)}/_runs/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
