@@ -12,6 +12,11 @@ from zonegap.operators.landing import LANDED_LINES_SQL, LANDED_POINTS_SQL
 
 # Amenity that is the modelled target.
 TARGET_AMENITY = "waste_basket"
+# Names of the fetch queries holding the target, commerce and transport points.
+TARGET_QUERY = "waste_basket"
+COMMERCE_QUERY = "commerce"
+TRANSPORT_QUERY = "transport"
+POINT_QUERIES = [TARGET_QUERY, COMMERCE_QUERY, TRANSPORT_QUERY]
 # Amenity values counted as restaurants and bars, beside any shop.
 COMMERCE_AMENITIES = ["restaurant", "fast_food", "cafe", "bar", "pub"]
 # Railway values counted as stations, beside public_transport=station and amenity=bus_station.
@@ -43,15 +48,15 @@ def is_road() -> Column:
     return (F.col("osm_type") == "way") & F.coalesce(F.col("highway").isin(ROAD_HIGHWAYS), F.lit(False))
 
 
-def target_points(points: DataFrame, query: str = "waste_basket", amenity: str = TARGET_AMENITY) -> DataFrame:
+def target_points(points: DataFrame, query: str = TARGET_QUERY, amenity: str = TARGET_AMENITY) -> DataFrame:
     return points.where((F.col("query_name") == query) & is_target(amenity))
 
 
-def commerce_points(points: DataFrame, query: str = "commerce") -> DataFrame:
+def commerce_points(points: DataFrame, query: str = COMMERCE_QUERY) -> DataFrame:
     return points.where((F.col("query_name") == query) & is_commerce())
 
 
-def transport_points(points: DataFrame, query: str = "transport") -> DataFrame:
+def transport_points(points: DataFrame, query: str = TRANSPORT_QUERY) -> DataFrame:
     return points.where((F.col("query_name") == query) & is_transport())
 
 
@@ -67,19 +72,19 @@ def _quoted(values: list[str]) -> str:
 TARGET_POINTS_SQL = f"""
 WITH landed AS ({LANDED_POINTS_SQL})
 SELECT area_name, osm_type, osm_id, lat, lon FROM landed
-WHERE query_name = 'waste_basket' AND amenity = '{TARGET_AMENITY}'
+WHERE query_name = '{TARGET_QUERY}' AND amenity = '{TARGET_AMENITY}'
 """
 
 COMMERCE_POINTS_SQL = f"""
 WITH landed AS ({LANDED_POINTS_SQL})
 SELECT area_name, osm_type, osm_id, shop, amenity, lat, lon FROM landed
-WHERE query_name = 'commerce' AND (shop IS NOT NULL OR amenity IN ({_quoted(COMMERCE_AMENITIES)}))
+WHERE query_name = '{COMMERCE_QUERY}' AND (shop IS NOT NULL OR amenity IN ({_quoted(COMMERCE_AMENITIES)}))
 """
 
 TRANSPORT_POINTS_SQL = f"""
 WITH landed AS ({LANDED_POINTS_SQL})
 SELECT area_name, osm_type, osm_id, railway, public_transport, lat, lon FROM landed
-WHERE query_name = 'transport'
+WHERE query_name = '{TRANSPORT_QUERY}'
   AND (railway IN ({_quoted(STATION_RAILWAYS)}) OR public_transport = 'station' OR amenity = 'bus_station')
 """
 

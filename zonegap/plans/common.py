@@ -27,8 +27,16 @@ def write_table(df: DataFrame, name: str, fmt: str = "parquet", partitions: int
     return spark.read.format(fmt).load(path)
 
 
-def points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.land_map_points(raw(spark, data_dir, "osm_nodes"))
+def points(spark: SparkSession, data_dir: str, queries: list[str] | None = None) -> DataFrame:
+    """Landed points, of the named fetch queries only when given.
+
+    Landing works per (area, query), so keeping only some queries first changes none of their
+    rows, and the filter reaches both scans of the fetched rows (the latest-fetch side too).
+    """
+    nodes = raw(spark, data_dir, "osm_nodes")
+    if queries is not None:
+        nodes = nodes.where(F.col("query_name").isin(queries))
+    return landing.land_map_points(nodes)
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,19 +37,19 @@ def dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed waste-basket points."""
-    pts = selection.target_points(common.points(spark, data_dir))
+    pts = selection.target_points(common.points(spark, data_dir, [selection.TARGET_QUERY]))
     return pts.select("area_name", "osm_type", "osm_id", "lat", "lon")
 
 
 def commerce_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed shops, restaurants, cafés and bars."""
-    pts = selection.commerce_points(common.points(spark, data_dir))
+    pts = selection.commerce_points(common.points(spark, data_dir, [selection.COMMERCE_QUERY]))
     return pts.select("area_name", "osm_type", "osm_id", "shop", "amenity", "lat", "lon")
 
 
 def transport_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed public transport stations."""
-    pts = selection.transport_points(common.points(spark, data_dir))
+    pts = selection.transport_points(common.points(spark, data_dir, [selection.TRANSPORT_QUERY]))
     return pts.select("area_name", "osm_type", "osm_id", "railway", "public_transport", "lat", "lon")
 
 
@@ -153,7 +153,7 @@ def restrict_to_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_target_counts(spark: SparkSession, data_dir: str, layer: spatial.RegionLayer | None = None) -> DataFrame:
-    pts = selection.target_points(common.points(spark, data_dir))
+    pts = selection.target_points(common.points(spark, data_dir, [selection.TARGET_QUERY]))
     layer = layer or common.zone_layer(spark, data_dir)
     inside = spatial.point_in_regions(pts, layer, "lon", "lat", "_zone")
     return common.zone_counts(inside, "_zone", "target_count")

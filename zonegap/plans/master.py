@@ -25,9 +25,9 @@ def point_counts(points: DataFrame, layer: spatial.RegionLayer, key: str = ZONE_
     flagged = points.select(
         "lon",
         "lat",
-        ((F.col("query_name") == "waste_basket") & selection.is_target()).cast("long").alias("t"),
-        ((F.col("query_name") == "commerce") & selection.is_commerce()).cast("long").alias("c"),
-        ((F.col("query_name") == "transport") & selection.is_transport()).cast("long").alias("s"),
+        ((F.col("query_name") == selection.TARGET_QUERY) & selection.is_target()).cast("long").alias("t"),
+        ((F.col("query_name") == selection.COMMERCE_QUERY) & selection.is_commerce()).cast("long").alias("c"),
+        ((F.col("query_name") == selection.TRANSPORT_QUERY) & selection.is_transport()).cast("long").alias("s"),
     ).where((F.col("t") + F.col("c") + F.col("s")) > 0)
     inside = spatial.point_in_regions(flagged, layer, "lon", "lat", "_zone")
     # The row of points in no region (NULL key) is kept: the left join onto the regions drops it,
@@ -60,7 +60,7 @@ def master_frame(spark: SparkSession, data_dir: str, prefix: str = zones.DEFAULT
     tract_layer = common.tracts(spark, data_dir)
     layer = zones.zone_region_layer(tract_layer, prefix)
     zs = zones.build_zones(tract_layer, prefix, with_outline=with_outline, edges=layer.edges)
-    pts = point_counts(common.points(spark, data_dir), layer)
+    pts = point_counts(common.points(spark, data_dir, selection.POINT_QUERIES), layer)
     green = spatial.clip_polygon_areas(common.green_layer(spark, data_dir), "green_id", "geometry", layer)
     green = green.groupBy(F.col("region").alias(ZONE_KEY)).agg(F.sum("area_m2").alias("x4_green_area_m2"))
     roads = spatial.clip_lines(common.roads(spark, data_dir), layer, "geometry", ["area_name", "osm_id"])
