@@ -142,3 +142,56 @@ def test_point_in_concave_zone_against_brute_force(spark):
     got = {r["id"]: r["z"] for r in spatial.point_in_regions(df, layer, "x", "y", "z").collect()}
     for i, x, y in pts:
         assert (got[i] == "C") == _ray_inside(x, y, ring)
+
+
+def _zone_edges_from_raw(tracts_path, prefix="75"):
+    """Edges of every zone's tracts, straight from the raw GeoJSON text (no Spark geometry code)."""
+    import pyarrow.parquet as pq
+
+    edges = {}
+    for row in pq.read_table(tracts_path, columns=["code_insee", "geometry"]).to_pylist():
+        code = (row["code_insee"] or "").zfill(5)
+        if not code.startswith(prefix) or not row["geometry"]:
+            continue
+        g = json.loads(row["geometry"])
+        polys = [g["coordinates"]] if g["type"] == "Polygon" else g["coordinates"]
+        for poly in polys:
+            for ring in poly:
+                pts = np.asarray(ring, dtype=float)
+                seg = np.hstack([pts[:-1], pts[1:]])
+                edges.setdefault(code[-2:], []).append(seg[np.any(pts[:-1] != pts[1:], axis=1)])
+    return {z: np.vstack(e) for z, e in edges.items()}
+
+
+def _strictly_inside(edges, x, y):
+    """Ray-casting parity over all tract edges of a zone; a point on an unshared edge is outside.
+
+    Edges shared by two tracts of the zone appear twice, so they cancel in the parity, and a point
+    on one of them is inside.
+    """
+    ax, ay, bx, by = edges.T
+    cross = ((ay > y) != (by > y)) & (x < ax + (y - ay) * (bx - ax) / np.where(by == ay, 1.0, by - ay))
+    if cross.sum() % 2 == 0:
+        return False
+    on = (np.abs((bx - ax) * (y - ay) - (by - ay) * (x - ax)) == 0) & (np.minimum(ax, bx) <= x) & (
+        x <= np.maximum(ax, bx)) & (np.minimum(ay, by) <= y) & (y <= np.maximum(ay, by))
+    if not on.any():
+        return True
+    keys = [tuple(sorted([(a, b), (c, d)])) for a, b, c, d in edges[on]]
+    shared = {k for k in keys if sum(1 for e in edges if tuple(sorted([(e[0], e[1]), (e[2], e[3])])) == k) > 1}
+    return all(k in shared for k in keys)
+
+
+def test_zone_point_count_against_brute_force_on_tables(spark, sf001):
+    from zonegap.plans import layers
+
+    zones_edges = _zone_edges_from_raw(f"{sf001}/iris_tracts.parquet")
+    points = layers.target_points(spark, sf001).select("lon", "lat").collect()
+    expected = {}
+    for p in points:
+        for zone, e in zones_edges.items():
+            if _strictly_inside(e, p["lon"], p["lat"]):
+                expected[zone] = expected.get(zone, 0) + 1
+                break
+    got = {r["arrondissement_code"]: r["target_count"] for r in layers.zone_point_count(spark, sf001).collect()}
+    assert got == expected and sum(expected.values()) > 0
