@@ -4,6 +4,7 @@ import json
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from zonegap.functions.geometry import LAMBERT93, WGS84, polygon_area, polygon_from_geojson, project_polygon
@@ -195,3 +196,90 @@ def test_zone_point_count_against_brute_force_on_tables(spark, sf001):
                 break
     got = {r["arrondissement_code"]: r["target_count"] for r in layers.zone_point_count(spark, sf001).collect()}
     assert got == expected and sum(expected.values()) > 0
+
+
+def _l93(lon, lat):
+    """Lambert-93 in NumPy, from the published cone constants (independent of the column code)."""
+    from zonegap.functions.geometry import L93_C, L93_E, L93_LON0, L93_N, L93_X0, L93_YS
+
+    phi = np.radians(lat)
+    es = L93_E * np.sin(phi)
+    t = np.tan(np.pi / 4 - phi / 2) / ((1 - es) / (1 + es)) ** (L93_E / 2)
+    r = L93_C * t**L93_N
+    theta = L93_N * np.radians(lon - L93_LON0)
+    return L93_X0 + r * np.sin(theta), L93_YS - r * np.cos(theta)
+
+
+def _cut_params(a, b, cuts, tol=1e-12):
+    """Parameters t in (0, 1) where segment a-b meets the segments in ``cuts`` (crossing, touching or overlapping)."""
+    d = b - a
+    c, e = cuts[:, :2], cuts[:, 2:]
+    f = e - c
+    den = d[0] * f[:, 1] - d[1] * f[:, 0]
+    ac = c - a
+    out = []
+    par = np.abs(den) <= tol * np.hypot(*d) * np.hypot(f[:, 0], f[:, 1])
+    with np.errstate(divide="ignore", invalid="ignore"):
+        t = (ac[:, 0] * f[:, 1] - ac[:, 1] * f[:, 0]) / den
+        s = (ac[:, 0] * d[1] - ac[:, 1] * d[0]) / den
+    hit = ~par & (t > -tol) & (t < 1 + tol) & (s > -tol) & (s < 1 + tol)
+    out.extend(t[hit])
+    # Parallel and on the same line: the overlap ends are cuts.
+    coll = par & (np.abs(ac[:, 0] * d[1] - ac[:, 1] * d[0]) <= tol * np.hypot(*d) ** 2 + 1e-24)
+    dd = d @ d
+    for p in np.vstack([c[coll], e[coll]]):
+        out.append((p - a) @ d / dd)
+    return [x for x in out if tol < x < 1 - tol]
+
+
+def _closed_contains(edges, x, y, tol=1e-11):
+    """Inside or on the boundary of a zone, by distance to its edges and ray-casting parity."""
+    ax, ay, bx, by = edges.T
+    dx, dy = bx - ax, by - ay
+    u = np.clip(((x - ax) * dx + (y - ay) * dy) / (dx * dx + dy * dy), 0, 1)
+    if np.min(np.hypot(ax + u * dx - x, ay + u * dy - y)) <= tol:
+        return True
+    cross = ((ay > y) != (by > y)) & (x < ax + (y - ay) * dx / np.where(dy == 0, 1.0, dy))
+    return cross.sum() % 2 == 1
+
+
+def test_clip_lines_against_brute_force_on_tables(spark, sf001):
+    from zonegap.plans import common, layers
+
+    zones_edges = _zone_edges_from_raw(f"{sf001}/iris_tracts.parquet")
+    all_edges = np.vstack(list(zones_edges.values()))
+    expected = {}
+    for row in common.roads(spark, sf001).select("area_name", "osm_id", "geometry").collect():
+        pts = np.array([(p["x"], p["y"]) for p in row["geometry"]], dtype=float)
+        if len(pts) < 2:
+            continue
+        own = np.hstack([pts[:-1], pts[1:]])
+        own = own[np.any(own[:, :2] != own[:, 2:], axis=1)]
+        cuts = np.vstack([all_edges, own])
+        pieces = {}
+        for a, b in zip(own[:, :2], own[:, 2:]):
+            ts = sorted({0.0, 1.0, *_cut_params(a, b, cuts)})
+            for t0, t1 in zip(ts[:-1], ts[1:]):
+                p, q = a + t0 * (b - a), a + t1 * (b - a)
+                # A stretch the line runs twice, either way, is the same piece once.
+                pieces.setdefault(tuple(sorted([tuple(np.round(p, 10)), tuple(np.round(q, 10))])), (p, q))
+        for p, q in pieces.values():
+            mx, my = (p[0] + q[0]) / 2, (p[1] + q[1]) / 2
+            (x0, x1), (y0, y1) = _l93(np.array([p[0], q[0]]), np.array([p[1], q[1]]))
+            km = float(np.hypot(x1 - x0, y1 - y0)) / 1000.0
+            for zone, e in zones_edges.items():
+                if km > 0 and _closed_contains(e, mx, my):
+                    key = (row["area_name"], row["osm_id"], zone)
+                    expected[key] = expected.get(key, 0.0) + km
+    got = {
+        (r["area_name"], r["osm_id"], r["arrondissement_code"]): r["length_km"]
+        for r in layers.clip_lines(spark, sf001).collect()
+    }
+    assert set(got) == set(expected) and len(expected) > 0
+    for k, v in expected.items():
+        assert got[k] == pytest.approx(v, rel=1e-6, abs=1e-9), k
+    per_zone = {}
+    for (_, _, zone), v in expected.items():
+        per_zone[zone] = per_zone.get(zone, 0.0) + v
+    totals = {r["arrondissement_code"]: r["x5_road_length_km"] for r in layers.zone_line_length(spark, sf001).collect()}
+    assert totals == pytest.approx(per_zone, rel=1e-6)
