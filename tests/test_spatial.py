@@ -283,3 +283,104 @@ def test_clip_lines_against_brute_force_on_tables(spark, sf001):
         per_zone[zone] = per_zone.get(zone, 0.0) + v
     totals = {r["arrondissement_code"]: r["x5_road_length_km"] for r in layers.zone_line_length(spark, sf001).collect()}
     assert totals == pytest.approx(per_zone, rel=1e-6)
+
+
+def _y_at(edges, x):
+    ax, ay, bx, by = edges.T
+    return ay + (x - ax) * (by - ay) / (bx - ax)
+
+
+def _intervals(edges, x):
+    """Even-odd cross-section of a set of rings at x: pairs of (lower edge, upper edge) row indices."""
+    live = np.nonzero((np.minimum(edges[:, 0], edges[:, 2]) < x) & (x < np.maximum(edges[:, 0], edges[:, 2])))[0]
+    order = live[np.argsort(_y_at(edges[live], x))]
+    return list(zip(order[0::2], order[1::2]))
+
+
+def _slab_intersection_area(a_edges, b_edges):
+    """Lambert-93 area of the intersection of two even-odd ring sets, by vertical slabs.
+
+    Slab bounds are every vertex x and every crossing of an a-edge with a b-edge, so inside a slab
+    each interval end follows one edge, and the intersection is a union of trapezoids. A trapezoid
+    corner is placed on the projected chord between the true vertices of its edge (edge ends and
+    crossings with the other ring set, vertical edges included), so the cuts add no bend of their own.
+    """
+    a_all, b_all = a_edges, b_edges
+    a_edges, b_edges = a_all[a_all[:, 0] != a_all[:, 2]], b_all[b_all[:, 0] != b_all[:, 2]]
+    xs = {*a_edges[:, 0], *a_edges[:, 2]}
+    lo_x, hi_x = min(xs), max(xs)
+    near = b_all[(np.maximum(b_all[:, 0], b_all[:, 2]) >= lo_x) & (np.minimum(b_all[:, 0], b_all[:, 2]) <= hi_x)]
+    xs |= {x for x in (*near[:, 0], *near[:, 2]) if lo_x <= x <= hi_x}
+    for a, b in zip(a_edges[:, :2], a_edges[:, 2:]):
+        for t in _cut_params(a, b, near):
+            xs.add(a[0] + t * (b[0] - a[0]))
+    xs = sorted(xs)
+    vertices = {}
+
+    def corner(edge, other, x):
+        key = tuple(edge)
+        if key not in vertices:
+            a, b = edge[:2], edge[2:]
+            ts = np.array(sorted({0.0, 1.0, *_cut_params(a, b, other)}))
+            pts = a + ts[:, None] * (b - a)
+            vertices[key] = (ts, *_l93(pts[:, 0], pts[:, 1]))
+        ts, ex, ny = vertices[key]
+        t = (x - edge[0]) / (edge[2] - edge[0])
+        i = min(max(np.searchsorted(ts, t) - 1, 0), len(ts) - 2)
+        w = (t - ts[i]) / (ts[i + 1] - ts[i])
+        return ex[i] + w * (ex[i + 1] - ex[i]), ny[i] + w * (ny[i + 1] - ny[i])
+
+    total = 0.0
+    for xl, xr in zip(xs[:-1], xs[1:]):
+        if xr <= xl:
+            continue
+        xm = (xl + xr) / 2
+        for alo, ahi in _intervals(a_edges, xm):
+            for blo, bhi in _intervals(b_edges, xm):
+                ya_lo, yb_lo = _y_at(a_edges[[alo]], xm)[0], _y_at(b_edges[[blo]], xm)[0]
+                ya_hi, yb_hi = _y_at(a_edges[[ahi]], xm)[0], _y_at(b_edges[[bhi]], xm)[0]
+                if min(ya_hi, yb_hi) <= max(ya_lo, yb_lo):
+                    continue
+                lo = (a_edges[alo], b_all) if ya_lo >= yb_lo else (b_edges[blo], a_all)
+                hi = (a_edges[ahi], b_all) if ya_hi <= yb_hi else (b_edges[bhi], a_all)
+                quad = [corner(*lo, xl), corner(*lo, xr), corner(*hi, xr), corner(*hi, xl)]
+                ex = np.array([q[0] for q in quad]) - quad[0][0]
+                ny = np.array([q[1] for q in quad]) - quad[0][1]
+                total += 0.5 * abs(np.dot(ex, np.roll(ny, -1)) - np.dot(np.roll(ex, -1), ny))
+    return total
+
+
+def _outer_edges(edges):
+    """A zone's outline: tract edges shared by two of its tracts cancel."""
+    keys = [tuple(sorted([(a, b), (c, d)])) for a, b, c, d in edges]
+    seen = {}
+    for k in keys:
+        seen[k] = seen.get(k, 0) + 1
+    return edges[np.array([seen[k] % 2 == 1 for k in keys])]
+
+
+def test_clip_polygons_against_slab_decomposition_on_tables(spark, sf001):
+    from zonegap.plans import common, layers
+
+    zones_edges = {z: _outer_edges(e) for z, e in _zone_edges_from_raw(f"{sf001}/iris_tracts.parquet").items()}
+    expected = {}
+    for row in common.green_layer(spark, sf001).select("green_id", "geometry").collect():
+        rings = [np.array([(p["x"], p["y"]) for p in ring], dtype=float) for part in row["geometry"] for ring in part]
+        edges = np.vstack([np.hstack([r[:-1], r[1:]]) for r in rings if len(r) > 1])
+        for zone, e in zones_edges.items():
+            area = _slab_intersection_area(edges, e)
+            if area > 0:
+                expected[(row["green_id"], zone)] = area
+    got = {(r["green_id"], r["arrondissement_code"]): r["area_m2"] for r in layers.clip_polygons(spark, sf001).collect()}
+    assert len(expected) > 0
+    # A share of under a square millimetre is rounding on a shared border, not area.
+    assert {k for k, v in got.items() if v > 1e-6} == {k for k, v in expected.items() if v > 1e-6}
+    # The slab sides, once their ends sit on chords, are off the meridians by a little: against exact
+    # vertex-projected areas this brute force stays within about 2e-7 relative.
+    for k in set(got) | set(expected):
+        assert got.get(k, 0.0) == pytest.approx(expected.get(k, 0.0), rel=1e-6, abs=1e-6), k
+    per_zone = {}
+    for (_, zone), v in expected.items():
+        per_zone[zone] = per_zone.get(zone, 0.0) + v
+    totals = {r["arrondissement_code"]: r["x4_green_area_m2"] for r in layers.zone_polygon_area(spark, sf001).collect()}
+    assert totals == pytest.approx(per_zone, rel=1e-6)
