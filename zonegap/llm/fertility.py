@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonegap.llm.words import NOT_SPACE, _spread, block_words, text_blocks, window_hashes
+from zonegap.llm.words import NOT_SPACE, block_words, repeated_in_row, text_blocks, window_hashes
 
 MAX_CACHED_WORDS = 300_000
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -75,17 +75,6 @@ def _per_row(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(total[bounds])
 
 
-def _repeats(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Whether each hash occurs again in its own row."""
-    key = _spread(hashes + rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    order = np.argsort(key)
-    same = key[order][1:] == key[order][:-1]
-    out = np.zeros(len(key), bool)
-    out[order[1:][same]] = True
-    out[order[:-1][same]] = True
-    return out
-
-
 def _base_counts(block: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     """n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words of each text in a block."""
     rows = np.arange(len(bounds) - 1)
@@ -95,7 +84,7 @@ def _base_counts(block: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     covered = np.zeros(len(hashes) + 1, np.int64)
     windows = window_hashes(hashes, REPEAT_WINDOW)
     inside = np.flatnonzero(word_row[: len(windows)] == word_row[REPEAT_WINDOW - 1 :][: len(windows)])
-    again = inside[_repeats(windows[inside], word_row[inside])]
+    again = inside[repeated_in_row(windows[inside], word_row[inside])]
     np.add.at(covered, again, 1)
     np.add.at(covered, again + REPEAT_WINDOW, -1)
 

@@ -129,3 +129,14 @@ def block_words(block: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray =
     """Words of a block of texts: starts, ends, hashes, and where each row's words begin (one entry more than rows)."""
     starts, ends, hashes = word_hashes(block, word_bytes, fold)
     return starts, ends, hashes, np.searchsorted(starts, bounds)
+
+
+def repeated_in_row(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Whether each hash occurs again in its own row."""
+    key = _spread(hashes + rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    order = np.argsort(key)
+    same = key[order][1:] == key[order][:-1]
+    out = np.zeros(len(key), bool)
+    out[order[1:][same]] = True
+    out[order[:-1][same]] = True
+    return out
