@@ -39,21 +39,21 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def _spread(h: np.ndarray) -> np.ndarray:
+def spread(h: np.ndarray) -> np.ndarray:
     """Mix all bits, so that any of them can serve as a bucket number."""
     h = (h ^ (h >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     h = (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     return h ^ (h >> np.uint64(32))
 
 
-def _sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Position-independent polynomial hash of values[start:end] for each pair."""
     size = 1 << max(16, int(len(values)).bit_length())
     up, down = _powers(size)
     total = np.empty(len(values) + 1, np.uint64)
     total[0] = 0
     np.cumsum(values * up[: len(values)], out=total[1:])
-    return _spread((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    return spread((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
 def word_spans(data: np.ndarray, word_bytes: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +83,7 @@ def word_hashes(data: np.ndarray, word_bytes: np.ndarray = NOT_SPACE, fold: bool
     for at, end in _pieces(data, word_bytes):
         piece = data[at:end]
         starts, ends = word_spans(piece, word_bytes)
-        found.append((starts + at, ends + at, _sums(codes[piece], starts, ends)))
+        found.append((starts + at, ends + at, span_hashes(codes[piece], starts, ends)))
     if not found:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if len(found) > 1 else found[0]
@@ -95,7 +95,7 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     if n <= 0:
         return np.empty(0, np.uint64)
     starts = np.arange(n)
-    return _sums(hashes, starts, starts + size)
+    return span_hashes(hashes, starts, starts + size)
 
 
 def text_blocks(column: pa.Array | pa.ChunkedArray, block_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -133,7 +133,7 @@ def block_words(block: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray =
 
 def repeated_in_row(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Whether each hash occurs again in its own row."""
-    key = _spread(hashes + rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    key = spread(hashes + rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     order = np.argsort(key)
     same = key[order][1:] == key[order][:-1]
     out = np.zeros(len(key), bool)
