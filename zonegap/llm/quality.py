@@ -53,7 +53,10 @@ def passages(block: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     inside = begun >= np.repeat(first[:-1], np.diff(bounds))
     owner[inside] = word_passage[begun[inside]]
     kinds = _KIND[block]
-    pairs = np.bincount(owner[:-1] * N_KINDS**2 + kinds[:-1] * N_KINDS + kinds[1:], minlength=n * N_KINDS**2).reshape(n, -1)
+    own = np.ones(len(block), bool)
+    own[bounds[1:] - 1] = False  # no pair reaches into the next text
+    own = np.flatnonzero(own)
+    pairs = np.bincount(owner[own] * N_KINDS**2 + kinds[own] * N_KINDS + kinds[own + 1], minlength=n * N_KINDS**2).reshape(n, -1)
     pairs = np.sqrt(pairs / np.maximum(pairs.sum(axis=1, keepdims=True), 1))
 
     repeats = np.zeros((n, len(REPEAT_WINDOWS)))
