@@ -35,7 +35,9 @@ MAX_STATES = 200_000
 MAX_PAIRS = 1_000_000
 #: States are compared by the tokens still open to them when these are at most so many.
 MAX_COMPARED = 12
-MAX_CACHED_PIECES = 300_000
+#: Pieces and words remembered per worker.
+MAX_CACHED_PIECES = 700_000
+MAX_CACHED_WORDS = 300_000
 _NEVER = 1 << 62
 
 
@@ -204,7 +206,7 @@ class TextEncoder:
             if ids is None:
                 ids = self._exact(" " + word)
                 if len(word) <= 64:
-                    if len(words) >= MAX_CACHED_PIECES:
+                    if len(words) >= MAX_CACHED_WORDS:
                         words.clear()
                     words[word] = ids
             out.append(ids)

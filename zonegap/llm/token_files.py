@@ -28,7 +28,9 @@ from zonegap.session import run_folder
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
-MAX_CACHED_WORDS = 400_000
+#: Words and their stems remembered per worker; a stem costs a call of the tokenizer, a word only a lookup.
+MAX_CACHED_WORDS = 300_000
+MAX_CACHED_STEMS = 800_000
 #: ASCII marks that always end a run of letters; the apostrophe can begin a contraction and is left out.
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -62,6 +64,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
 
     def _fold(self, text: str) -> str:
         """The text with ASCII capitals folded: the vocabulary is lower case, and fewer forms are distinct.
@@ -84,11 +87,13 @@ class WordEncoder:
             self.known.clear()
         new = set().union(*split).difference(self.known)
         parts = {word: self._cut(word) for word in new}
-        pieces = list({part for pair in parts.values() for part in pair}.difference(self.known))
+        if len(self.stems) > MAX_CACHED_STEMS:
+            self.stems.clear()
+        pieces = list({part for pair in parts.values() for part in pair}.difference(self.stems))
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        self.known.update((piece, np.array(e.ids, np.uint32).tobytes()) for piece, e in zip(pieces, found, strict=True))
-        known = self.known
-        known.update([(word, known[stem] + known[tail]) for word, (stem, tail) in parts.items() if tail])
+        self.stems.update((piece, np.array(e.ids, np.uint32).tobytes()) for piece, e in zip(pieces, found, strict=True))
+        known, stems = self.known, self.stems
+        known.update([(word, stems[stem] + stems[tail]) for word, (stem, tail) in parts.items()])
         return [np.frombuffer(b"".join([known[word] for word in words]), np.uint32) for words in split]
 
 
