@@ -80,3 +80,25 @@ def test_score_scale(spark):
     df = spark.createDataFrame([("a", 1.0), ("b", 3.0), ("c", None)], "k string, priority_score double")
     got = {r["k"]: r["score_scaled"] for r in linear.score_scale(df).collect()}
     assert got == {"a": 0.0, "b": 1.0, "c": None}
+
+
+def test_global_rank_numbers_a_large_cached_table_without_gaps(spark):
+    df = spark.range(300_000).select("id", F.rand(3).alias("s"), F.repeat(F.lit("text"), 20).alias("text")).persist()
+    ranked = linear.global_rank(df, [F.col("s").desc(), F.col("id")], "r").persist()
+    assert ranked.agg(F.countDistinct("r"), F.min("r"), F.max("r"), F.count("*")).first()[:] == (300_000, 1, 300_000, 300_000)
+    later = ranked.select((F.col("r") + 1).alias("r"), F.col("s").alias("before"))
+    assert ranked.join(later, "r").where("s > before").count() == 0
+    df.unpersist()
+
+
+def test_rank_deficient_fit_is_the_shortest_solution_on_raw_scales(spark):
+    rng = np.random.default_rng(4)
+    big, dummy = rng.normal(size=40) * 1e6, rng.integers(0, 2, 40).astype(float)
+    y = 2e-6 * big + 50 * dummy
+    df = spark.createDataFrame([(*map(float, r),) for r in zip(y, big, big, dummy)], "y double, a double, b double, d double")
+    fit = linear.LinearFit(df, "y", ["a", "b", "d"])
+    centred = np.stack([big, big, dummy], axis=1)
+    centred = centred - centred.mean(axis=0)
+    scale = np.array([1e6, 1e6, 1.0])
+    assert np.allclose(fit.coefficients * scale, [1.0, 1.0, 50.0], atol=1e-6)
+    assert np.allclose(centred @ fit.coefficients, y - y.mean())

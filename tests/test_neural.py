@@ -25,7 +25,7 @@ def test_split_is_exact_and_partition_free(spark):
 
 def test_sql_prediction_matches_numpy(spark):
     df = _data(spark)
-    cfg = neural.MLPConfig(max_epochs=50, local_epochs=25)
+    cfg = neural.MLPConfig(max_epochs=50)
     model = neural.fit_mlp(df, ["a", "b", "c"], "y", cfg=cfg)
     got = {r["arrondissement_code"]: r["p"] for r in model.predict(df, "p").collect()}
     pdf = df.toPandas()
@@ -74,7 +74,7 @@ def test_out_of_fold_models_never_see_their_fold(spark):
     folded, n = neural.assign_folds(df)
     assert n == 10
     assert sorted(r["fold"] for r in folded.collect()) == list(range(10))
-    cfg = neural.MLPConfig(max_epochs=20, local_epochs=20)
+    cfg = neural.MLPConfig(max_epochs=20)
     models = neural.fit_mlp(folded, ["a", "b", "c"], "y", fold="fold", n_models=n, cfg=cfg)
     pdf = folded.toPandas().sort_values("fold")
     x = pdf[["a", "b", "c"]].to_numpy()
@@ -83,3 +83,32 @@ def test_out_of_fold_models_never_see_their_fold(spark):
         assert np.allclose(models.mu[m], x[keep].mean(axis=0))
     out = neural.out_of_fold_predict(folded, models, ["arrondissement_code", "fold"])
     assert out.count() == 10 and out.where(F.col("y_predicted").isNull()).count() == 0
+
+
+def test_training_does_not_depend_on_the_partitioning(spark):
+    df = _data(spark, n=60)
+    pdf = df.toPandas()
+    x = pdf[["a", "b", "c"]].to_numpy()
+
+    def trained(parts, epochs, rows_per_task=1000):
+        cfg = neural.MLPConfig(max_epochs=epochs, rows_per_task=rows_per_task)
+        model = neural.fit_mlp(df.repartition(parts), ["a", "b", "c"], "y", cfg=cfg)
+        return model.predict_arrays(x, np.zeros(len(x), dtype=int))
+
+    one = trained(1, 300)
+    for parts in (4, 8):
+        assert np.allclose(one, trained(parts, 300), atol=1e-6)
+    # Rows spread over several tasks take the same steps.
+    assert np.allclose(trained(1, 5), trained(3, 5, rows_per_task=25), atol=1e-9)
+
+
+def test_split_and_folds_are_exact_on_large_tables(spark):
+    df = spark.range(20_000).select(F.col("id").cast("string").alias("arrondissement_code"), F.repeat(F.lit("x"), 50).alias("text")).persist()
+    members = []
+    for parts in (3, 6, 8):
+        test = neural.train_test_split(df.repartition(parts)).where("split = 'test'")
+        members.append({r[0] for r in test.select("arrondissement_code").collect()})
+    assert len(members[0]) == 4000
+    assert members[0] == members[1] == members[2]
+    folded, n = neural.assign_folds(df)
+    assert folded.select("fold").distinct().count() == n == 20_000

@@ -16,6 +16,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonegap.session import ensure_checkpoint_dir
+
 ZONE_KEY = "arrondissement_code"
 
 
@@ -135,8 +137,13 @@ class LinearFit:
                 gamma = np.linalg.solve(g, r)
                 beta[active] = gamma / s
             else:
-                sg = np.diag(s) @ g @ np.diag(s)
-                beta[active] = np.linalg.pinv(sg, rcond=1e-12, hermitian=True) @ (s * r)
+                # The rank shows on standardized columns; among all solutions the shortest in raw units is taken.
+                values, vectors = np.linalg.eigh(g)
+                free = vectors[:, values <= 1e-10 * values.max()]
+                free = np.where(np.abs(free) < 1e-9, 0.0, free) / s[:, None]
+                one = np.linalg.pinv(g, rcond=1e-10, hermitian=True) @ r / s
+                free = np.linalg.qr(free)[0]
+                beta[active] = one - free @ (free.T @ one)
         self.coefficients = beta
         self.intercept = float(self.y_mean - float(beta @ self.means))
         self._zpinv = np.linalg.pinv(g, rcond=1e-10, hermitian=True) if m else np.zeros((0, 0))
@@ -223,10 +230,12 @@ def global_rank(df: DataFrame, order: list[Column], out: str, partitions: int |
     """Number rows 1..n in a total order without gathering them into one task.
 
     Rows are range-partitioned on the order, numbered inside each partition, and shifted by the
-    row counts of the partitions before them (one small count per partition).
+    row counts of the partitions before them (one small count per partition). The partitioned rows
+    are checkpointed: the borders come from a sample, so both uses must read one and the same split.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = df.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
     )

@@ -1,11 +1,10 @@
-"""A small feed-forward regressor (7 -> 8 -> 4 -> 1, ReLU) trained data-parallel with Spark.
+"""A small feed-forward regressor (7 -> 8 -> 4 -> 1, ReLU) trained with full-batch Adam on Spark.
 
-Training rows stay in their partitions. Each round ships the current weights (105 numbers per
-model) to ``mapInPandas``; every partition runs a number of full-batch Adam epochs on its rows
-(L2 penalty, squared loss) and returns its weights and row count; the driver averages them by
-row count (federated averaging, McMahan et al. 2017). With one partition this is exactly
-full-batch Adam. Several models (one per cross-validation fold) train in the same pass: a row
-trains every model except its own fold's, so leave-one-out never copies the table per fold.
+Training rows are laid out by their own values, so the result doesn't depend on how the table was
+partitioned. Up to ``rows_per_task`` rows train in one task. More are spread over a barrier stage whose
+tasks add up their gradients in every epoch (about a second each), so that each step still follows all rows. Several models
+(one per cross-validation fold) train in the same pass: a row trains every model except its own fold's,
+so leave-one-out never copies the table per fold.
 
 Scalers are fitted per model on its training rows from per-fold sums aggregated by Spark.
 Prediction is a plain column expression (``greatest(0, sum w x + b)`` per unit).
@@ -13,13 +12,16 @@ Prediction is a plain column expression (``greatest(0, sum w x + b)`` per unit).
 
 from __future__ import annotations
 
+import base64
 import json
 import math
 import pickle
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import BarrierTaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ class MLPConfig:
     beta2: float = 0.999
     epsilon: float = 1e-8
     max_epochs: int = 5000
-    local_epochs: int = 500
+    rows_per_task: int = 1_000_000
     tol: float = 1e-4
     n_iter_no_change: int = 10
     seed: int = 42
@@ -64,14 +66,18 @@ def _forward(params, xs):
     return acts
 
 
-def train_rounds(state: dict, x: np.ndarray, y: np.ndarray, mask: np.ndarray, cfg: MLPConfig, epochs: int) -> dict:
-    """Run ``epochs`` full-batch Adam steps for every model on these rows (mask: model x row)."""
+def train_rounds(state: dict, x: np.ndarray, y: np.ndarray, mask: np.ndarray, cfg: MLPConfig, epochs: int,
+                 total: Callable[[list[np.ndarray]], list[np.ndarray]] = lambda own: own) -> dict:
+    """Run ``epochs`` full-batch Adam steps for every model on these rows (mask: model x row).
+
+    ``total`` adds up arrays over all tasks that hold rows; every task then takes the same step.
+    """
     params = [p.copy() for p in state["params"]]
     m1 = [p.copy() for p in state["m"]]
     m2 = [p.copy() for p in state["v"]]
     t = state["t"].copy()
     best, stall, done = state["best"].copy(), state["stall"].copy(), state["done"].copy()
-    nm = mask.sum(axis=1)
+    nm = total([mask.sum(axis=1)])[0]
     active_rows = nm > 0
     xs = (x[None, :, :] - state["mu"][:, None, :]) / state["sd"][:, None, :]
     n_layers = len(params) // 2
@@ -84,15 +90,18 @@ def train_rounds(state: dict, x: np.ndarray, y: np.ndarray, mask: np.ndarray, cf
         err = (out - y[None, :]) * mask
         denom = np.where(nm > 0, nm, 1.0)
         penalty = sum((params[2 * li] ** 2).sum(axis=(1, 2)) for li in range(n_layers))
-        loss = (err ** 2).sum(axis=1) / (2 * denom) + cfg.alpha * penalty / (2 * denom)
         delta = (err / denom[:, None])[:, :, None]
         grads = [None] * len(params)
         for li in reversed(range(n_layers)):
             w = params[2 * li]
-            grads[2 * li] = np.einsum("mnh,mni->mhi", delta, acts[li]) + cfg.alpha * w / denom[:, None, None]
+            grads[2 * li] = np.einsum("mnh,mni->mhi", delta, acts[li])
             grads[2 * li + 1] = delta.sum(axis=1)
             if li > 0:
                 delta = np.einsum("mnh,mhi->mni", delta, w) * (acts[li] > 0)
+        squares, *grads = total([(err ** 2).sum(axis=1), *grads])
+        loss = squares / (2 * denom) + cfg.alpha * penalty / (2 * denom)
+        for li in range(n_layers):
+            grads[2 * li] = grads[2 * li] + cfg.alpha * params[2 * li] / denom[:, None, None]
         t = t + live
         lr = cfg.learning_rate * np.sqrt(1 - cfg.beta2 ** np.maximum(t, 1)) / (1 - cfg.beta1 ** np.maximum(t, 1))
         for i, g in enumerate(grads):
@@ -228,55 +237,29 @@ def fit_mlp(df: DataFrame, features: list[str], target: str, fold: str | None =
     cols = [F.col(c).cast("double").alias(c) for c in features] + [F.col(target).cast("double").alias("_y")]
     cols.append((F.col(fold) if fold else F.lit(-1)).cast("int").alias("_fold"))
     data = df.select(*cols)
-    epochs_left = cfg.max_epochs
-    while epochs_left > 0 and not state["done"].all():
-        epochs = min(cfg.local_epochs, epochs_left)
-        blob = pickle.dumps(state)
-
-        def run(batches, blob=blob, epochs=epochs):
-            st = pickle.loads(blob)
-            frames = list(batches)
-            if not frames:
-                return
-            pdf = pd.concat(frames)
-            if pdf.empty:
-                return
-            x = pdf[features].to_numpy(dtype=float)
-            y = pdf["_y"].to_numpy(dtype=float)
-            fo = pdf["_fold"].to_numpy()
-            mask = (fo[None, :] != np.arange(len(st["t"]))[:, None]).astype(float)
-            out = train_rounds(st, x, y, mask, cfg, epochs)
-            yield pd.DataFrame({"blob": [pickle.dumps(out)]})
-
-        results = [pickle.loads(r["blob"]) for r in data.mapInPandas(run, "blob binary").collect()]
-        state = _average(results, state)
-        epochs_left -= epochs
-    return MLPModels(list(features), mu, sd, state["params"])
-
-
-def _average(results: list[dict], prev: dict) -> dict:
-    """Average partition results per model, weighted by each partition's training rows."""
-    if not results:
-        return prev
-    w = np.stack([r["rows"] for r in results])
-    tot = np.where(w.sum(axis=0) > 0, w.sum(axis=0), 1.0)
-
-    def avg(key):
-        out = []
-        for i in range(len(prev[key])):
-            stack = np.stack([r[key][i] for r in results])
-            shape = (len(results), -1) + (1,) * (stack.ndim - 2)
-            out.append((stack * w.reshape(shape)).sum(axis=0) / tot.reshape((-1,) + (1,) * (stack.ndim - 2)))
-        return out
-
-    return {
-        "params": avg("params"), "m": avg("m"), "v": avg("v"),
-        "t": np.max(np.stack([r["t"] for r in results]), axis=0),
-        "best": np.min(np.stack([r["best"] for r in results]), axis=0),
-        "stall": np.min(np.stack([r["stall"] for r in results]), axis=0),
-        "done": np.all(np.stack([r["done"] for r in results]), axis=0),
-        "mu": prev["mu"], "sd": prev["sd"],
-    }
+    tasks = max(1, -(-data.count() // cfg.rows_per_task))
+    # Equal values go to the same task in the same order, however the table was partitioned.
+    laid_out = data.repartition(tasks, *data.columns).sortWithinPartitions(*data.columns)
+
+    def run(batches):
+        # Every task of a barrier stage takes part in every sum, also one without rows.
+        pdf = pd.concat([pd.DataFrame(columns=[*features, "_y", "_fold"], dtype=float), *batches])
+        x, y = pdf[features].to_numpy(dtype=float), pdf["_y"].to_numpy(dtype=float)
+        mask = (pdf["_fold"].to_numpy()[None, :] != np.arange(n_models)[:, None]).astype(float)
+        context = BarrierTaskContext.get() if tasks > 1 else None
+
+        def total(own: list[np.ndarray]) -> list[np.ndarray]:
+            if context is None:
+                return own
+            parts = context.allGather(base64.b64encode(pickle.dumps(own)).decode())
+            return [sum(arrays) for arrays in zip(*(pickle.loads(base64.b64decode(p)) for p in parts))]
+
+        out = train_rounds(state, x, y, mask, cfg, cfg.max_epochs, total)
+        if context is None or context.partitionId() == 0:
+            yield pd.DataFrame({"blob": [pickle.dumps(out["params"])]})
+
+    trained = laid_out.mapInPandas(run, "blob binary", barrier=tasks > 1).collect()  # one row
+    return MLPModels(list(features), mu, sd, pickle.loads(trained[0]["blob"]) if trained else params)
 
 
 def train_test_split(df: DataFrame, key: str = ZONE_KEY, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:

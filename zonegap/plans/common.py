@@ -7,21 +7,25 @@ from pyspark.sql import functions as F
 
 from zonegap.operators import landing, polygons, selection, zones
 from zonegap.operators.spatial import RegionLayer
-from zonegap.session import output_root
+from zonegap.session import data_output_root
 from zonegap.sources.catalog import read_source
 
 
+#: Quoted text with a header; outer spaces of names are part of them.
+CSV_EXPORT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_source(spark, name, data_dir)
 
 
-def write_table(df: DataFrame, name: str, fmt: str = "parquet", partitions: int | None = None) -> DataFrame:
-    """Overwrite the named result table in the output folder and return it read back.
+def write_table(df: DataFrame, data_dir: str, name: str, fmt: str = "parquet", partitions: int | None = None) -> DataFrame:
+    """Overwrite the named result table of this data folder and return it read back.
 
     Reading the written table back cuts the lineage, so later steps restart from stored data.
     """
     spark = df.sparkSession
-    path = f"{output_root(spark)}/{name}"
+    path = f"{data_output_root(spark, data_dir)}/{name}"
     out = df.coalesce(partitions) if partitions else df
     out.write.mode("overwrite").format(fmt).save(path)
     return spark.read.format(fmt).load(path)

@@ -27,7 +27,7 @@ POINT_KEYS = ["area_name", "query_name", "osm_type", "osm_id"]
 def land_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated point layer of the latest fetches, written as a table (overwriting)."""
     layer = common.points(spark, data_dir)
-    return common.write_table(layer, "map_points")
+    return common.write_table(layer, data_dir, "map_points")
 
 
 def dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def transport_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_road_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated road line layer, written with its (lon, lat) vertex lists."""
     layer = with_srid(common.lines(spark, data_dir), "geometry", WGS84)
-    written = common.write_table(layer, "road_lines")
+    written = common.write_table(layer, data_dir, "road_lines")
     return written.select(
         "area_name", "osm_type", "osm_id", "highway", "name", "tags_json", "n_vertices", "length_deg"
     )
@@ -70,7 +70,7 @@ def road_ways(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_tract_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tract outlines parsed into polygons (written with their reference system), with their measures."""
     layer = common.tracts(spark, data_dir)
-    written = common.write_table(layer, "tract_layer")
+    written = common.write_table(layer, data_dir, "tract_layer")
     written = with_srid(written, "geometry", WGS84)
     return zones.tract_measures(written)
 
@@ -96,7 +96,7 @@ def reproject_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones dissolved from tracts, validated, written with outlines; sorted by zone code."""
     zs = zones.build_zones(common.tracts(spark, data_dir))
-    written = common.write_table(zs, "zones")
+    written = common.write_table(zs, data_dir, "zones")
     return written.select(
         ZONE_KEY, zones.ZONE_NAME, "code_insee", "n_tracts", "area_m2"
     ).orderBy(ZONE_KEY)
@@ -192,7 +192,7 @@ def clean_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 def green_space_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean green-space polygons without planters and decorations, written as a layer."""
     layer = common.green_layer(spark, data_dir)
-    written = common.write_table(layer, "green_layer")
+    written = common.write_table(layer, data_dir, "green_layer")
     return written.select("green_id", "categorie", "type_ev", "repaired", "area_m2")
 
 

@@ -13,6 +13,7 @@ from zonegap.functions.geometry import WGS84, with_srid
 from zonegap.functions.text import pad_code
 from zonegap.operators import selection, spatial, tables, zones
 from zonegap.plans import common
+from zonegap.session import data_output_root
 from zonegap.sources.schemas import COUNT_COLUMNS, FEATURES, MASTER_SCHEMA, TARGET
 
 ZONE_KEY = zones.ZONE_KEY
@@ -75,7 +76,7 @@ def master_frame(spark: SparkSession, data_dir: str, prefix: str = zones.DEFAULT
 def build_master(spark: SparkSession, data_dir: str, prefix: str = zones.DEFAULT_PREFIX) -> DataFrame:
     """Build the master table, write it (with outlines, overwriting) and return it read back."""
     master = master_frame(spark, data_dir, prefix)
-    written = common.write_table(master, "master", partitions=1)
+    written = common.write_table(master, data_dir, "master", partitions=1)
     return with_srid(written, "geometry", WGS84).orderBy(ZONE_KEY)
 
 
@@ -107,9 +108,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_master_csv(master: DataFrame, path: str) -> None:
     """Export the master table (without outlines) as UTF-8 delimited text with a header."""
-    master.select(*MASTER_COLUMNS).coalesce(1).write.mode("overwrite").option("header", "true").option(
-        "escape", '"'
-    ).csv(path)
+    master.select(*MASTER_COLUMNS).coalesce(1).write.mode("overwrite").options(**common.CSV_EXPORT).csv(path)
 
 
 def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -133,6 +132,6 @@ def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
 def reload_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the master table as delimited text, then read it back with its zone key restored."""
     master = build_master(spark, data_dir)
-    path = f"{common.output_root(spark)}/master_csv"
+    path = f"{data_output_root(spark, data_dir)}/master_csv"
     write_master_csv(master, path)
     return read_master_csv(spark, path).orderBy(ZONE_KEY)

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonegap.operators import linear, neural
-from zonegap.plans import common
 from zonegap.plans.master import ZONE_KEY, build_master, read_master_csv, validate_features, write_master_csv
 from zonegap.plans.ranking import RankingRun
+from zonegap.session import data_output_root
 from zonegap.sources.schemas import FEATURES, TARGET
 
 
@@ -64,12 +64,17 @@ class NeuralRun:
         base = df.withColumn("y_observed", F.col(TARGET).cast("double"))
         return neural.out_of_fold_predict(base, models, [ZONE_KEY, "fold", "y_observed"]).persist()
 
+    @cached_property
+    def baseline(self) -> RankingRun:
+        """The linear model refitted on all zones of the same table."""
+        return RankingRun(self.spark, None, given_master=self.master)
+
     def metrics(self) -> DataFrame:
         """Long (model, split, metric, value): mlp on train, test, loocv; linear on all zones."""
         per_split = linear.metric_values(self.predictions, "y_observed", "y_predicted", ["split"])
         loo = linear.metric_values(self.out_of_fold, "y_observed", "y_predicted").withColumn("split", F.lit("loocv"))
         mlp = per_split.unionByName(loo).withColumn("model", F.lit("mlp"))
-        lin = RankingRun(self.spark, None, given_master=self.master).predictions
+        lin = self.baseline.predictions
         linm = linear.metric_values(lin, TARGET, "y_predicted").withColumn("split", F.lit("all")).withColumn(
             "model", F.lit("linear")
         )
@@ -93,7 +98,7 @@ def mlp_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the network on the training zones, store it as a reusable model, return its parameters."""
     run = _run(spark, data_dir)
     model = run.model
-    path = f"{common.output_root(spark)}/mlp_model"
+    path = f"{data_output_root(spark, data_dir)}/mlp_model"
     spark.createDataFrame([(model.to_json(0),)], "value string").coalesce(1).write.mode("overwrite").text(path)
     return spark.createDataFrame(model.parameter_rows(0), "layer int, to_unit int, from_unit int, value double")
 
@@ -112,7 +117,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_neural_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the saved master table (delimited text) to predictions, metrics, split summary and comparison."""
-    root = common.output_root(spark)
+    root = data_output_root(spark, data_dir)
     built = build_master(spark, data_dir)
     write_master_csv(built, f"{root}/neural/master_csv")
     master = read_master_csv(spark, f"{root}/neural/master_csv").persist()
@@ -123,6 +128,8 @@ def run_neural_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "neural/split_summary": neural.split_summary(run.split, TARGET),
         "neural/out_of_fold": run.out_of_fold,
         "neural/comparison": comparison,
+        "neural/metrics": comparison.where("model = 'mlp'").select(F.concat_ws("_", "split", "metric").alias("metric"), "value"),
+        "neural/baseline_metrics": run.baseline.metrics,
     }
     for name, df in outputs.items():
         df.coalesce(1).write.mode("overwrite").option("header", "true").csv(f"{root}/{name}")

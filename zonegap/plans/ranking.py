@@ -18,6 +18,7 @@ from zonegap.functions.geometry import polygon_to_geojson
 from zonegap.operators import linear, zones
 from zonegap.plans import common
 from zonegap.plans.master import ZONE_KEY, ZONE_NAME, build_master, validate_features
+from zonegap.session import data_output_root
 from zonegap.sources.schemas import FEATURES, TARGET
 
 K = 3
@@ -84,7 +85,10 @@ class RankingRun:
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return linear.regression_metrics(self.predictions, TARGET, "y_predicted", len(self.regressors))
+        """Fit quality, and the pooled leave-one-out errors beside it."""
+        fit = linear.regression_metrics(self.predictions, TARGET, "y_predicted", len(self.regressors))
+        rmse, mae = self.loo_metrics
+        return fit.unionByName(self.spark.createDataFrame([("loocv_rmse", rmse), ("loocv_mae", mae)], "metric string, value double"))
 
     @cached_property
     def loo(self) -> DataFrame:
@@ -124,7 +128,7 @@ class RankingRun:
 
     def write_outputs(self) -> None:
         """Overwrite every output table of the run; a rerun replaces them completely."""
-        root = common.output_root(self.spark)
+        root = data_output_root(self.spark, self.data_dir or "")
         tables = {
             "ranking/master": self.master.drop("geometry"),
             "ranking/features": self.features,
@@ -205,7 +209,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary record of a ranking run, written as JSON."""
     run = RankingRun(spark, data_dir)
     summary = run.summary()
-    summary.coalesce(1).write.mode("overwrite").json(f"{common.output_root(spark)}/ranking/run_summary")
+    summary.coalesce(1).write.mode("overwrite").json(f"{data_output_root(spark, data_dir)}/ranking/run_summary")
     return summary
 
 
@@ -240,7 +244,7 @@ def ranked_zone_layer(spark: SparkSession, data_dir: str) -> DataFrame:
         polygon_to_geojson(F.col("geometry")).alias("geometry"),
     )
     joined.select(F.to_json(feature).alias("value")).coalesce(1).write.mode("overwrite").text(
-        f"{common.output_root(spark)}/ranked_zone_layer"
+        f"{data_output_root(spark, data_dir)}/ranked_zone_layer"
     )
     return joined.select(*cols).orderBy(ZONE_KEY)
 
@@ -248,8 +252,8 @@ def ranked_zone_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_zone_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ranking as UTF-8 delimited text with a header and read it back unchanged."""
     ranked = RankingRun(spark, data_dir).ranking.select("priority_rank", ZONE_KEY, ZONE_NAME, "priority_score")
-    path = f"{common.output_root(spark)}/ranking_csv"
-    ranked.coalesce(1).write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+    path = f"{data_output_root(spark, data_dir)}/ranking_csv"
+    ranked.coalesce(1).write.mode("overwrite").options(**common.CSV_EXPORT).csv(path)
     back = spark.read.schema(
         "priority_rank bigint, arrondissement_code string, arrondissement_name string, priority_score double"
     ).option("header", "true").option("escape", '"').csv(path)

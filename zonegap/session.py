@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -54,6 +55,11 @@ def output_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/zonegap-output"
 
 
+def data_output_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder for the results of jobs on one data folder; other data folders' results lie elsewhere."""
+    return f"{output_root(spark)}/{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's private intermediate tables."""
     return f"{output_root(spark)}/_runs/{name}-{uuid.uuid4().hex[:12]}"

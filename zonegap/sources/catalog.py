@@ -59,7 +59,7 @@ def read_source(spark: SparkSession, name: str, data_dir: str, catalog: dict[str
     if src.fmt == "parquet":
         return reader.parquet(path)
     if src.fmt == "csv":
-        return reader.options(**CSV_OPTIONS).csv(path)
+        return reader.options(**(CSV_OPTIONS | src.options)).csv(path)
     if src.fmt == "json":
         return reader.json(path)
     opts = dict(src.options)
