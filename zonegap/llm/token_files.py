@@ -55,46 +55,68 @@ def unpack_block(n_ids: int, planes: list[bytes]) -> np.ndarray:
 
 
 class WordEncoder:
-    """Ids of whole texts for a vocabulary that drops white space, so that each word is encoded on its own.
+    """Ids of whole texts for a lower-case vocabulary that drops white space, so that each word is encoded on its own.
 
-    Words seen before are looked up. A batch's new words go to the tokenizer in one call.
+    Words seen before are looked up. A batch's new words go to the tokenizer together, without their closing marks.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {}
 
-    def _fold(self, text: str) -> str:
-        """The text with ASCII capitals folded: the vocabulary is lower case, and fewer forms are distinct.
-
-        Strings of added tokens are matched before folding, so a text that could hold one stays as it is.
-        """
-        folded = text.encode().lower().decode()
-        return text if any(token in folded for token in self.added) else folded
-
-    def _cut(self, word: str) -> tuple[str, str]:
+    @staticmethod
+    def _cut(word: str) -> tuple[str, str]:
         """A word without its closing marks, and the marks; a run of letters always ends before them."""
         stem = word.rstrip(MARKS)
-        if len(stem) < len(word) and not any(token in word for token in self.added) and normalize("NFC", stem.lower())[-1:].isalpha():
+        if len(stem) < len(word) and (stem if stem.isascii() else normalize("NFC", stem.lower()))[-1:].isalpha():
             return stem, word[len(stem) :]
         return word, ""
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new stems and marks. Plain words, of which each ends in one word-end token, share calls."""
+        plain, other = [], []
+        for piece in pieces:
+            (plain if piece.isalpha() and max(piece) < "\u0250" and piece.lower().isalpha() else other).append(piece)
+        groups = [plain[at : at + 200] for at in range(0, len(plain), 200)]
+        for group, e in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
+            ids = np.array(e.ids, np.uint32)
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+            if len(ends) != len(group):
+                other += group
+                continue
+            packed = ids.tobytes()
+            self.stems.update((piece, packed[4 * at : 4 * end]) for piece, at, end in zip(group, [0, *ends[:-1]], ends, strict=True))
+        found = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        self.stems.update((piece, np.array(e.ids, np.uint32).tobytes()) for piece, e in zip(other, found, strict=True))
+
+    def _words(self, text: str) -> list[str] | None:
+        """The text's words with ASCII capitals folded; None for texts that may hold an added token, which is matched unfolded."""
+        folded = text.encode().lower().decode()
+        if any(token in folded for token in self.added):
+            return None
+        return folded.replace("\n", " ").split(" ")
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [self._fold(text).replace("\n", " ").split(" ") for text in texts]
+        split = [self._words(text) for text in texts]
         if len(self.known) > MAX_CACHED_WORDS:
             self.known.clear()
-        new = set().union(*split).difference(self.known)
-        parts = {word: self._cut(word) for word in new}
         if len(self.stems) > MAX_CACHED_STEMS:
             self.stems.clear()
-        pieces = list({part for pair in parts.values() for part in pair}.difference(self.stems))
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        self.stems.update((piece, np.array(e.ids, np.uint32).tobytes()) for piece, e in zip(pieces, found, strict=True))
+        parts = {word: self._cut(word) for word in set().union(*(words for words in split if words)).difference(self.known)}
+        self._learn(list({part for pair in parts.values() for part in pair}.difference(self.stems)))
         known, stems = self.known, self.stems
         known.update([(word, stems[stem] + stems[tail]) for word, (stem, tail) in parts.items()])
-        return [np.frombuffer(b"".join([known[word] for word in words]), np.uint32) for words in split]
+        return [
+            np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+            if words is None
+            else np.frombuffer(b"".join([known[word] for word in words]), np.uint32)
+            for text, words in zip(texts, split, strict=True)
+        ]
 
 
 @lru_cache(maxsize=2)

@@ -58,10 +58,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     own = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     parted = pages.select(*[F.col(c) for c in own], url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
     listed = rules.select("host", "path", "verdict").dropna().withColumn("digest", _digest(F.col("host"), F.col("path"))).withColumn("prefix", F.substring("digest", 1, PREFIX_HEX))
-    lengths = listed.agg(F.sort_array(F.collect_set(F.length("path"))).alias("lengths"))  # one row, at most one entry per path length
+    sizes = sorted(r[0] for r in listed.select(F.length("path")).distinct().collect())  # at most the longest path
+    lengths = F.array(*map(F.lit, sizes)).cast("array<int>")
 
-    urls = parted.select("host", "path").where("host <> ''").distinct().join(F.broadcast(lengths))
-    expanded = urls.select(F.col("host").alias("url_host"), F.col("path").alias("url_path"), F.explode(_expressions(F.col("host"), F.col("path"), F.col("lengths"))).alias("e"))
+    urls = parted.select("host", "path").where("host <> ''").distinct()
+    expanded = urls.select(F.col("host").alias("url_host"), F.col("path").alias("url_path"), F.explode(_expressions(F.col("host"), F.col("path"), lengths)).alias("e"))
     asked = expanded.select("url_host", "url_path", _digest(F.col("e.host"), F.col("e.path")).alias("asked")).withColumn("prefix", F.substring("asked", 1, PREFIX_HEX))
     hits = asked.join(listed, "prefix").where(F.col("asked") == F.col("digest"))
     rank = F.struct(F.length("host"), F.length("path"), (F.col("verdict") == "block").alias("blocks"))
