@@ -36,8 +36,8 @@ MAX_PAIRS = 1_000_000
 #: States are compared by the tokens still open to them when these are at most so many.
 MAX_COMPARED = 12
 #: Pieces and words remembered per worker.
-MAX_CACHED_PIECES = 700_000
-MAX_CACHED_WORDS = 300_000
+MAX_CACHED_PIECES = 400_000
+MAX_CACHED_WORDS = 200_000
 _NEVER = 1 << 62
 
 
