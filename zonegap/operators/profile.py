@@ -125,7 +125,8 @@ def target_correlations(df: DataFrame, target: str, features: list[str], digits:
 def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
     """Equal-width bins over [min, max] of the non-null values; the maximum falls in the last bin.
 
-    Every bin 1..bins is listed, empty ones with count 0; when max equals min, bin 1 holds all.
+    Every bin 1..bins is listed, empty ones with count 0. When max equals min, the range is half a unit
+    wider on both sides, and the middle bin holds all.
     """
     spark = df.sparkSession
     x = F.col(column).cast("double")
@@ -133,11 +134,11 @@ def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
     all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     if lo is None:
         return all_bins.select("bin", F.lit(None).cast("double").alias("bin_lo"), F.lit(0).cast("long").alias("count"))
+    if hi == lo:
+        lo, hi = lo - 0.5, hi + 0.5
     width = (hi - lo) / bins
-    if width > 0:
-        b = F.least(F.floor((x - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
-    else:
-        b = F.lit(1)
+    # Multiplied before it is divided, so that values on a bin's border stay exact.
+    b = F.least(F.floor((x - F.lit(lo)) * F.lit(float(bins)) / F.lit(hi - lo)).cast("int") + 1, F.lit(bins))
     counts = df.where(x.isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     # The bin list has ``bins`` rows, a parameter.
     out = all_bins.join(F.broadcast(counts), "bin", "left")

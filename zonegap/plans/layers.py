@@ -18,6 +18,8 @@ from zonegap.functions.geometry import (
 )
 from zonegap.operators import landing, selection, spatial, tables, zones
 from zonegap.plans import common
+from zonegap.sources.catalog import Source, read_source
+from zonegap.sources.schemas import BIN_INVENTORY
 from zonegap.sources.catalog import catalog_scan as scan_catalog
 
 ZONE_KEY = zones.ZONE_KEY
@@ -164,6 +166,38 @@ def zone_point_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_target_counts(spark, data_dir)
 
 
+def zone_coverage_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mapped targets of each zone against the city's own inventory, to tell mapping gaps from true scarcity.
+
+    A zone has a mapping gap if a smaller share of its known targets is mapped than in the whole city, and
+    true scarcity if it has fewer known targets per km2. Zones without an inventory have no flags.
+    """
+    zs = zones.build_zones(common.tracts(spark, data_dir)).select(ZONE_KEY, "code_insee", (F.col("area_m2") / 1e6).alias("km2"))
+    source = Source("bin_inventory", "bin_inventory.parquet", "parquet", BIN_INVENTORY)
+    counted = read_source(spark, source.name, data_dir, {source.name: source}).where("bins is not null")
+    known = counted.groupBy("code_insee").agg(F.sum("bins").cast("long").alias("known_total"))
+    table = (
+        zs.join(zone_target_counts(spark, data_dir), ZONE_KEY, "left")
+        .join(known, "code_insee", "left")
+        .withColumn("observed_count", F.coalesce("target_count", F.lit(0)).cast("long"))
+        .persist()
+    )
+    city = table.where("known_total is not null").agg(F.sum("observed_count"), F.sum("known_total"), F.sum("km2")).first()
+    observed, total, km2 = (float(v or 0) for v in city)
+    coverage = F.try_divide(F.col("observed_count").cast("double"), F.col("known_total").cast("double"))
+    density = F.try_divide(F.col("known_total").cast("double"), F.col("km2"))
+    return table.select(
+        ZONE_KEY,
+        "observed_count",
+        "known_total",
+        (F.col("known_total") - F.col("observed_count")).alias("missing_count"),
+        coverage.alias("coverage"),
+        density.alias("known_density"),
+        (coverage < F.lit(observed / total if total else None)).alias("mapping_gap"),
+        (density < F.lit(total / km2 if km2 else None)).alias("true_scarcity"),
+    ).orderBy(ZONE_KEY)
+
+
 def clip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road kilometres of each road line inside (or on the border of) each zone."""
     roads = common.roads(spark, data_dir)

@@ -48,6 +48,16 @@ SCHOOL_ROLLS = _schema(
     ("effectif", _I),
 )
 
+#: Street bins as the cities count them; not a source of the master table.
+BIN_INVENTORY = T.StructType(
+    [
+        T.StructField("record_id", T.LongType()),
+        T.StructField("code_insee", T.StringType()),
+        T.StructField("street", T.StringType()),
+        T.StructField("bins", T.IntegerType()),
+    ]
+)
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "osm_nodes": OSM_NODES,
     "osm_ways": OSM_WAYS,
