@@ -26,9 +26,9 @@ def polygons(spark, rows, key="k"):
     return df.select(key, polygon_from_geojson(F.col("g")).alias("geometry"))
 
 
-def zone_layer(spark, band_height=0.004):
+def zone_layer(spark, cell_size=0.004):
     zs = polygons(spark, [("A", rect(X0, Y0, X0 + W, Y0 + W)), ("B", rect(X0 + W, Y0, X0 + 2 * W, Y0 + W))])
-    return spatial.RegionLayer(spatial.polygon_edges(zs, "k", "geometry"), band_height=band_height)
+    return spatial.RegionLayer(spatial.polygon_edges(zs, "k", "geometry"), cell_size=cell_size)
 
 
 def l93_area(spark, text):
@@ -88,7 +88,7 @@ def test_clip_lines_cross_border_and_along_border(spark):
     assert ("retrace", "B") not in got
 
 
-def test_clip_lines_same_for_any_band_height(spark):
+def test_clip_lines_same_for_any_cell_size(spark):
     lines = _line_rows(spark, [("diag", [[X0 - 0.001, Y0 - 0.002], [X0 + 2 * W + 0.003, Y0 + W + 0.001],
                                           [X0 + 0.5 * W, Y0 + 0.3 * W]])])
     results = []
@@ -135,7 +135,7 @@ def test_point_in_concave_zone_against_brute_force(spark):
     zs = spark.createDataFrame([("C", json.dumps({"type": "Polygon", "coordinates": [ring]}))], "k string, g string")
     layer = spatial.RegionLayer(
         spatial.polygon_edges(zs.select("k", polygon_from_geojson(F.col("g")).alias("geometry")), "k", "geometry"),
-        band_height=0.003,
+        cell_size=0.003,
     )
     rng = np.random.default_rng(7)
     pts = [(i, float(x), float(y)) for i, (x, y) in enumerate(zip(rng.uniform(2.29, 2.37, 400), rng.uniform(48.79, 48.87, 400)))]
@@ -384,3 +384,40 @@ def test_clip_polygons_against_slab_decomposition_on_tables(spark, sf001):
         per_zone[zone] = per_zone.get(zone, 0.0) + v
     totals = {r["arrondissement_code"]: r["x4_green_area_m2"] for r in layers.zone_polygon_area(spark, sf001).collect()}
     assert totals == pytest.approx(per_zone, rel=1e-6)
+
+
+def test_partly_retraced_stretch_counts_once(spark):
+    layer = zone_layer(spark)
+    y, x = Y0 + W / 2, X0 + W / 4
+    # Out by W / 2, half of the way back, and a bit further out again.
+    lines = _line_rows(spark, [("r", [[x, y], [x + W / 2, y], [x + W / 4, y], [x + W / 2 + W / 8, y]])])
+    got = spatial.clip_lines(lines, layer, "line", ["id"]).collect()
+    assert [(r["id"], r["region"]) for r in got] == [("r", "A")]
+    assert math.isclose(got[0]["length_km"], _km(spark, (x, y), (x + W / 2 + W / 8, y)), rel_tol=1e-6)
+
+
+def test_far_regions_are_never_looked_at(spark):
+    far = 5.0
+    zs = polygons(spark, [("near", rect(X0, Y0, X0 + W, Y0 + W)), ("far", rect(X0 + far, Y0, X0 + far + W, Y0 + W))])
+    layer = spatial.RegionLayer(spatial.polygon_edges(zs, "k", "geometry"))
+    pts = spark.createDataFrame([(X0 + W / 2, Y0 + W / 2)], "x double, y double")
+    edges = layer.attach(pts, F.col("x"), F.col("y")).first()["edges"]
+    assert edges and {e["k"] for e in edges} == {"near"}
+    park = polygons(spark, [("p", rect(X0 - W / 4, Y0 + W / 4, X0 + W / 4, Y0 + W / 2))], key="pid")
+    pairs = spatial.polygon_region_edges(park.withColumnRenamed("geometry", "g"), layer).collect()
+    assert [(r["pid"], r["re"]["k"], r["re"]["ax"], r["re"]["bx"]) for r in pairs] == [("p", "near", X0, X0)]
+
+
+def test_polygon_and_segment_wider_than_the_widest_cells(spark):
+    size = 0.0005
+    zs = polygons(spark, [("A", rect(X0, Y0, X0 + W, Y0 + W)), ("B", rect(X0 + W, Y0, X0 + 2 * W, Y0 + W))])
+    layer = spatial.RegionLayer(spatial.polygon_edges(zs, "k", "geometry"), cell_size=size)
+    assert W > size * spatial.GROWTH ** (spatial.LEVELS - 1)
+    big = polygons(spark, [("p", rect(X0 - W / 4, Y0 - W / 4, X0 + 3 * W, Y0 + W / 2))], key="pid")
+    got = {r["region"]: r["area_m2"] for r in spatial.clip_polygon_areas(big, "pid", "geometry", layer).collect()}
+    assert got.keys() == {"A", "B"}
+    # The long edge gets more corners, and a parallel is slightly curved in the projection.
+    assert math.isclose(got["A"], l93_area(spark, rect(X0, Y0, X0 + W, Y0 + W / 2)), rel_tol=1e-4)
+    line = _line_rows(spark, [("l", [[X0 - W, Y0 + W / 2], [X0 + 3 * W, Y0 + W / 2]])])
+    km = {r["region"]: r["length_km"] for r in spatial.clip_lines(line, layer, "line", ["id"]).collect()}
+    assert math.isclose(km["B"], _km(spark, (X0 + W, Y0 + W / 2), (X0 + 2 * W, Y0 + W / 2)), rel_tol=1e-6)

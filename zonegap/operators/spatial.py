@@ -1,15 +1,16 @@
 """Distributed spatial joins between big layers (points, lines, polygons) and a region layer.
 
-Regions (zones or tracts) are turned into directed boundary edges, interior on the left. Edges are
-bucketed into horizontal bands of height ``band_height`` degrees; every band row holds the array of
-edges that reach it. A point, or the part of a segment inside one band, only ever needs the edges
-of its own band: any edge a horizontal ray from it crosses, and any edge that can cut it, reaches
-that band. So the big side is joined to the band table on one integer key, and every spatial test
-is a higher-order expression over the joined row.
-
-The band table grows with the detail of the region outlines, not with the data. It is broadcast
-when its checked size is below ``broadcast_max_edges``; beyond that it is a shuffle join on the
-band key, where adaptive execution splits hot bands.
+Regions (zones or tracts) are turned into directed boundary edges, interior on the left. A grid over
+both coordinates files them: the row of a grid block holds the edges, at the block's height, of every
+region that reaches the block. A ray from a point in the block towards +x crosses a region's border
+the right number of times if all the region's edges at its height are known, so one row settles which
+region holds the point, and far regions are never looked at. The grid exists at a few cell sizes, and
+a segment or polygon takes the smallest whose block covers it. The big side is thus joined on one
+block key, and every spatial test is a higher-order expression over the joined row.
+
+The grid grows with the detail of the region outlines, not with the data. It is broadcast when its
+checked size is below ``broadcast_max_edges``; beyond that it is a shuffle join on the block key, where
+adaptive execution splits hot blocks.
 
 Cutting happens in degrees taken as a plane; lengths and areas are measured after projecting the
 cut pieces to Lambert-93.
@@ -26,10 +27,13 @@ from pyspark.sql import types as T
 from zonegap.functions.geometry import lambert93_xy, oriented_polygon
 from zonegap.functions.planar import EDGE, clip_pieces, with_strict_region
 
-DEFAULT_BAND_HEIGHT = 0.002
+#: Side of the smallest cells in degrees; each further level has cells GROWTH times as wide.
+DEFAULT_CELL_SIZE = 0.002
+LEVELS, GROWTH = 3, 4
 DEFAULT_BROADCAST_MAX_EDGES = 2_000_000
-# Segments covering up to MAX_SPAN + 1 bands are clipped whole.
-MAX_SPAN = 8
+#: Degrees by which outlines are taken to reach further, against rounding at cell borders.
+MARGIN = 1e-9
+BLOCK = ["_level", "_cx", "_cy"]
 
 
 def polygon_edges(df: DataFrame, key: str, geometry: str, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -87,91 +91,106 @@ def dissolve_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def _band(y: Column, h: float) -> Column:
-    return F.floor(y / F.lit(h)).cast("long")
+def _cell(v: Column, size: Column | float) -> Column:
+    return F.floor(v / size).cast("long")
+
+
+def _level(reach: Column, cell_size: float) -> tuple[Column, Column]:
+    """The smallest level whose cells are at least as wide as ``reach`` (else the top one), and their width."""
+    level = F.lit(LEVELS - 1)
+    for n in reversed(range(LEVELS - 1)):
+        level = F.when(reach <= cell_size * GROWTH**n, n).otherwise(level)
+    return level, F.lit(cell_size) * F.pow(F.lit(float(GROWTH)), level)
 
 
-def band_table(edges: DataFrame, h: float, max_span: int = MAX_SPAN) -> DataFrame:
-    """(band, span, edges): the edges reaching any of the bands band..band+span, for span 0..max_span.
+def grid_table(edges: DataFrame, cell_size: float) -> DataFrame:
+    """(_level, _cx, _cy, edges): for each block of two by two cells, the edges that decide what lies in it.
 
-    An edge is listed for every band its y-range reaches, padded by one band on each side. A
-    segment covering up to ``max_span + 1`` bands finds all the edges it can meet in one row, so
-    it is only ever cut where it really crosses a boundary.
+    These are all edges at the block's height of each region whose outline there reaches the block. A block
+    is named by its lowest cell, so whatever is at most one cell wide and high fits the block of its lowest
+    corner.
     """
-    lo = _band(F.least("ay", "by"), h) - 1
-    hi = _band(F.greatest("ay", "by"), h) + 1
+    levels = F.array(*[F.struct(F.lit(n).alias("n"), F.lit(cell_size * GROWTH**n).alias("size")) for n in range(LEVELS)])
     e = F.struct(F.col("k").cast("string").alias("k"), "ax", "ay", "bx", "by").cast(EDGE)
-    spans = edges.select(e.alias("e"), lo.alias("lo"), hi.alias("hi"),
-                         F.explode(F.sequence(F.lit(0), F.lit(max_span))).alias("span"))
-    keyed = spans.select(
-        "e", "span", F.explode(F.sequence(F.col("lo") - F.col("span"), F.col("hi"))).alias("band")
+    size = F.col("level.size")
+    rows = edges.select("k", e.alias("e"), F.explode(levels).alias("level")).select(
+        "k", "e", "level",
+        F.explode(F.sequence(
+            _cell(F.least("e.ay", "e.by") - MARGIN, size) - 1, _cell(F.greatest("e.ay", "e.by") + MARGIN, size)
+        )).alias("_cy"),
     )
-    return keyed.groupBy("band", "span").agg(F.collect_list("e").alias("edges"))
+    per_region = rows.groupBy("k", "level", "_cy").agg(
+        F.collect_list("e").alias("es"),
+        F.min(F.least("e.ax", "e.bx")).alias("west"),
+        F.max(F.greatest("e.ax", "e.bx")).alias("east"),
+    )
+    blocks = per_region.select(
+        F.col("level.n").alias("_level"), "_cy", "es",
+        F.explode(F.sequence(
+            _cell(F.col("west") - MARGIN, size) - 1, _cell(F.col("east") + MARGIN, size)
+        )).alias("_cx"),
+    )
+    return blocks.groupBy(*BLOCK).agg(F.flatten(F.collect_list("es")).alias("edges"))
 
 
 @dataclass
 class RegionLayer:
-    """Boundary edges of non-overlapping regions, with their band index for spatial joins."""
+    """Boundary edges of non-overlapping regions, with their grid index for spatial joins."""
 
     edges: DataFrame
-    band_height: float = DEFAULT_BAND_HEIGHT
+    cell_size: float = DEFAULT_CELL_SIZE
     broadcast_max_edges: int = DEFAULT_BROADCAST_MAX_EDGES
-    _bands: DataFrame | None = field(default=None, repr=False)
+    _grid: DataFrame | None = field(default=None, repr=False)
     _broadcast: bool | None = field(default=None, repr=False)
 
     @classmethod
     def from_polygons(cls, df: DataFrame, key: str, geometry: str, **kw) -> "RegionLayer":
         return cls(polygon_edges(df, key, geometry), **kw)
 
-    def bands(self) -> DataFrame:
-        if self._bands is None:
-            self._bands = band_table(self.edges, self.band_height).persist()
-            entries = self._bands.agg(F.coalesce(F.sum(F.size("edges")), F.lit(0))).first()[0]
+    def grid(self) -> DataFrame:
+        if self._grid is None:
+            self._grid = grid_table(self.edges, self.cell_size).persist()
+            entries = self._grid.agg(F.coalesce(F.sum(F.size("edges")), F.lit(0))).first()[0]
             self._broadcast = entries <= self.broadcast_max_edges
-        return self._bands
+        return self._grid
 
     def side(self) -> DataFrame:
-        """The band table, broadcast when its counted size allows."""
-        bands = self.bands()
-        return F.broadcast(bands) if self._broadcast else bands
-
-    def attach(self, df: DataFrame, y: Column) -> DataFrame:
-        """Join each row to the edges of the band holding ``y`` (column ``edges``)."""
-        keyed = df.withColumn("band", _band(y, self.band_height)).withColumn("span", F.lit(0))
-        return keyed.join(self.side(), ["band", "span"], "left").drop("band", "span")
+        """The grid, broadcast when its counted size allows."""
+        grid = self.grid()
+        return F.broadcast(grid) if self._broadcast else grid
+
+    def attach(self, df: DataFrame, x: Column, y: Column) -> DataFrame:
+        """Join each row to the edges that decide which region holds the point (column ``edges``)."""
+        keyed = df.withColumns(
+            {"_level": F.lit(0), "_cx": _cell(x, self.cell_size), "_cy": _cell(y, self.cell_size)}
+        )
+        return keyed.join(self.side(), BLOCK, "left").drop(*BLOCK)
 
 
 def point_in_regions(df: DataFrame, layer: RegionLayer, x: str, y: str, out: str) -> DataFrame:
     """Left join of points to the region strictly containing them (NULL on a border or outside)."""
-    joined = layer.attach(df, F.col(y))
+    joined = layer.attach(df, F.col(x), F.col(y))
     return with_strict_region(joined, x, y, "edges", out).drop("edges")
 
 
-def band_subsegments(df: DataFrame, h: float, max_span: int = MAX_SPAN) -> DataFrame:
-    """Key segments (ax, ay, bx, by) by the bands they cover: adds band, span, ta, tb.
+def segment_blocks(df: DataFrame, cell_size: float) -> DataFrame:
+    """Key segments (ax, ay, bx, by) by the grid block that covers them: adds the block, ta and tb.
 
-    A segment covering at most ``max_span + 1`` bands stays whole (ta = 0, tb = 1). A longer one
-    is split into chunks of that many bands, each with its parameter range.
+    A segment stays whole (ta = 0, tb = 1) unless it is longer than the widest cells; then it is listed in
+    equal parts, each with its parameter range.
     """
-    ymin, ymax = F.least("ay", "by"), F.greatest("ay", "by")
-    b_lo, b_hi = _band(ymin, h), _band(ymax, h)
-    width = max_span + 1
-    n_chunks = F.floor((b_hi - b_lo) / F.lit(width)).cast("int")
-    chunked = df.withColumn("_b_lo", b_lo).withColumn("_b_hi", b_hi).withColumn(
-        "_c", F.explode(F.sequence(F.lit(0), n_chunks))
-    )
-    first = F.col("_b_lo") + F.col("_c") * width
-    last = F.least(F.col("_b_hi"), first + width - 1)
-    dy = F.col("by") - F.col("ay")
-    single = F.col("_b_hi") - F.col("_b_lo") <= max_span
-    t_lo = (first * F.lit(h) - F.col("ay")) / dy
-    t_hi = ((last + 1) * F.lit(h) - F.col("ay")) / dy
-    ta = F.when(single, F.lit(0.0)).otherwise(F.greatest(F.lit(0.0), F.least(t_lo, t_hi)))
-    tb = F.when(single, F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(t_lo, t_hi)))
-    out = chunked.select(
-        *df.columns, first.alias("band"), (last - first).cast("int").alias("span"), ta.alias("ta"), tb.alias("tb")
+    rx, ry = F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")
+    reach = F.greatest(F.abs(rx), F.abs(ry))
+    n = F.floor(reach / F.lit(cell_size * GROWTH ** (LEVELS - 1))) + 1
+    parts = df.withColumn("_n", n).withColumn("_i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1)))
+    ranged = parts.select(*df.columns, (F.col("_i") / F.col("_n")).alias("ta"), ((F.col("_i") + 1) / F.col("_n")).alias("tb"),
+                          (reach / F.col("_n")).alias("_reach"))
+    level, size = _level(F.col("_reach"), cell_size)
+    west = F.col("ax") + F.least(rx * F.col("ta"), rx * F.col("tb"))
+    south = F.col("ay") + F.least(ry * F.col("ta"), ry * F.col("tb"))
+    return ranged.select(
+        *df.columns, "ta", "tb", level.alias("_level"), _cell(west, size).alias("_cx"), _cell(south, size).alias("_cy")
     )
-    return out.where(F.col("tb") > F.col("ta"))
 
 
 def clip_segments(df: DataFrame, layer: RegionLayer) -> DataFrame:
@@ -180,12 +199,17 @@ def clip_segments(df: DataFrame, layer: RegionLayer) -> DataFrame:
     One row per (segment piece, region) with columns k, t0, t1, border, same_dir and the piece's
     end points px0, py0, px1, py1 in degrees.
     """
-    sub = band_subsegments(df, layer.band_height)
-    # Inner join: a segment whose bands no boundary edge reaches lies in no region, since any
-    # region containing part of it would have edges crossing its horizontal lines in those bands.
-    joined = sub.join(layer.side(), ["band", "span"])
+    # Inner join: a segment whose block no region reaches lies in no region.
+    joined = segment_blocks(df, layer.cell_size).join(layer.side(), BLOCK)
+    # Edges above, below or west of the segment neither cut it nor meet a ray from it towards +x.
+    near = F.filter(
+        "edges",
+        lambda e: (F.greatest(e["ay"], e["by"]) >= F.least("ay", "by") - MARGIN)
+        & (F.least(e["ay"], e["by"]) <= F.greatest("ay", "by") + MARGIN)
+        & (F.greatest(e["ax"], e["bx"]) >= F.least("ax", "bx") - MARGIN),
+    )
     keep = [c for c in df.columns]
-    pieces = clip_pieces(joined, "edges", keep)
+    pieces = clip_pieces(joined.withColumn("edges", near), "edges", keep)
     rx, ry = F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")
     return pieces.select(
         *keep,
@@ -204,11 +228,27 @@ def projected_length(x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
     return F.hypot(ex1 - ex0, ny1 - ny0)
 
 
+def _cut_at_vertices(s: Column) -> Column:
+    """A segment with a < b, cut at the points of ``_points`` that lie on it."""
+    a, b = s["a"], s["b"]
+    on = F.filter(
+        "_points",
+        lambda p: (p > a) & (p < b)
+        & ((b["x"] - a["x"]) * (p["y"] - a["y"]) == (b["y"] - a["y"]) * (p["x"] - a["x"])),
+    )
+    # Along a straight segment the order of points is their order by x, then y.
+    starts = F.array_sort(F.concat(F.array(a), on))
+    ends = F.array_sort(F.concat(on, F.array(b)))
+    return F.when(F.size(on) == 0, F.array(s)).otherwise(
+        F.zip_with(starts, ends, lambda p, q: F.struct(p.alias("a"), q.alias("b")))
+    )
+
+
 def line_segments(df: DataFrame, line: str, keep: list[str], dedup_retrace: bool) -> DataFrame:
     """Explode a line column into segments (ax, ay, bx, by) carrying ``keep`` columns.
 
-    With ``dedup_retrace`` a stretch the line runs more than once (in either direction) is kept
-    once; this is done inside the row, without a shuffle.
+    With ``dedup_retrace`` a stretch the line runs more than once (in either direction, also in part)
+    is kept once; this is done inside the row, without a shuffle.
     """
     seg = F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(line) - 2, F.lit(0))),
@@ -217,11 +257,13 @@ def line_segments(df: DataFrame, line: str, keep: list[str], dedup_retrace: bool
     seg = F.filter(seg, lambda s: s["a"] != s["b"])
     rows = df.where(F.size(line) >= 2)
     if dedup_retrace:
-        # Normalize direction, sort, and keep each segment once: O(n log n) inside the row.
+        # Cut each segment at the line's own vertices on it, so that retraced stretches become equal
+        # segments; then normalize direction, sort, and keep each once.
         norm = F.transform(
             seg, lambda s: F.struct(F.least(s["a"], s["b"]).alias("a"), F.greatest(s["a"], s["b"]).alias("b"))
         )
-        rows = rows.select(*keep, F.array_sort(norm).alias("_segs"))
+        rows = rows.select(*keep, F.array_distinct(line).alias("_points"), norm.alias("_whole"))
+        rows = rows.select(*keep, F.array_sort(F.flatten(F.transform("_whole", _cut_at_vertices))).alias("_segs"))
         srt = F.col("_segs")
         seg = F.filter(srt, lambda s, i: (i == 0) | (s != srt[F.greatest(i - 1, F.lit(0))]))
     rows = rows.select(*keep, F.explode(seg).alias("s"))
@@ -247,6 +289,39 @@ def clip_lines(lines: DataFrame, layer: RegionLayer, line: str, keys: list[str])
     return out.where(F.col("length_km") > 0)
 
 
+def polygon_region_edges(polys: DataFrame, layer: RegionLayer) -> DataFrame:
+    """Each polygon (geometry ``g``) with each region edge ``re`` whose bounding box meets its own, once."""
+    points = F.flatten(F.flatten("g"))
+    xs, ys = F.transform(points, lambda p: p["x"]), F.transform(points, lambda p: p["y"])
+    boxed = polys.withColumns(
+        {"_x0": F.array_min(xs), "_x1": F.array_max(xs), "_y0": F.array_min(ys), "_y1": F.array_max(ys)}
+    ).drop("g")
+    reach = F.greatest(F.col("_x1") - F.col("_x0"), F.col("_y1") - F.col("_y0"))
+    level, size = _level(reach, layer.cell_size)
+    # One block covers a polygon no wider than the widest cells; a larger one reads a block per cell.
+    wide = reach > layer.cell_size * GROWTH ** (LEVELS - 1)
+    keyed = boxed.withColumns({"_level": level, "_size": size}).withColumns({
+        "_gx0": _cell(F.col("_x0"), F.col("_size")), "_gy0": _cell(F.col("_y0"), F.col("_size")),
+        "_gx1": _cell(F.when(wide, F.col("_x1")).otherwise(F.col("_x0")), F.col("_size")),
+        "_gy1": _cell(F.when(wide, F.col("_y1")).otherwise(F.col("_y0")), F.col("_size")),
+    })
+    blocks = keyed.withColumn("_cx", F.explode(F.sequence("_gx0", "_gx1"))).withColumn(
+        "_cy", F.explode(F.sequence("_gy0", "_gy1"))
+    )
+
+    def meets(e: Column) -> Column:
+        west, east = F.least(e["ax"], e["bx"]), F.greatest(e["ax"], e["bx"])
+        south, north = F.least(e["ay"], e["by"]), F.greatest(e["ay"], e["by"])
+        boxes = (west <= F.col("_x1")) & (east >= F.col("_x0")) & (south <= F.col("_y1")) & (north >= F.col("_y0"))
+        # Several blocks can list an edge; it counts in the polygon's first cell that it reaches.
+        first_x = F.greatest(F.col("_gx0"), F.least(F.col("_gx1"), _cell(west, F.col("_size"))))
+        first_y = F.greatest(F.col("_gy0"), F.least(F.col("_gy1"), _cell(south, F.col("_size"))))
+        return boxes & (F.col("_cx") == first_x) & (F.col("_cy") == first_y)
+
+    joined = blocks.join(layer.side(), BLOCK)
+    return joined.select(*[c for c in polys.columns if c != "g"], F.explode(F.filter("edges", meets)).alias("re"))
+
+
 def clip_polygon_areas(polys: DataFrame, key: str, geometry: str, layer: RegionLayer) -> DataFrame:
     """Area in m2 of each polygon's intersection with each region it overlaps.
 
@@ -256,7 +331,6 @@ def clip_polygon_areas(polys: DataFrame, key: str, geometry: str, layer: RegionL
     are taken in Lambert-93 relative to the polygon's first vertex to keep digits.
     Returns (key, region, area_m2) for positive areas.
     """
-    h = layer.band_height
     ox, oy = lambert93_xy(
         F.col(geometry)[0][0][0]["x"], F.col(geometry)[0][0][0]["y"]
     )
@@ -277,12 +351,6 @@ def clip_polygon_areas(polys: DataFrame, key: str, geometry: str, layer: RegionL
     )
 
     # Region edges cut by the polygon's own boundary: pieces strictly inside the polygon.
-    ymin = F.aggregate(
-        F.flatten(F.flatten(F.col("g"))), F.lit(float("inf")), lambda acc, p: F.least(acc, p["y"])
-    )
-    ymax = F.aggregate(
-        F.flatten(F.flatten(F.col("g"))), F.lit(float("-inf")), lambda acc, p: F.greatest(acc, p["y"])
-    )
     poly_edges = F.flatten(
         F.transform(
             F.flatten(oriented_polygon(F.col("g"))),
@@ -298,23 +366,14 @@ def clip_polygon_areas(polys: DataFrame, key: str, geometry: str, layer: RegionL
             ),
         )
     )
-    per_band = base.select(
-        "pid", "ox", "oy", poly_edges.alias("pe"), _band(ymin, h).alias("g_lo"),
-        F.explode(F.sequence(_band(ymin, h), _band(ymax, h))).alias("band"),
-    ).withColumn("span", F.lit(0))
-    cand = per_band.join(layer.side(), ["band", "span"]).select(
-        "pid", "ox", "oy", "band", "g_lo", "pe", F.explode("edges").alias("re")
-    )
-    # A region edge is listed in every band it reaches (padded by one); keep the pair only in the
-    # first band shared with the polygon, so each edge is clipped whole and once.
-    re_seg = cand.select(
-        "pid", "ox", "oy", "pe", "band", "g_lo",
+    candidates = polygon_region_edges(base.withColumn("pe", poly_edges), layer)
+    re_seg = candidates.select(
+        "pid", "ox", "oy", "pe",
         F.col("re.k").alias("region"),
         F.col("re.ax").alias("ax"), F.col("re.ay").alias("ay"),
         F.col("re.bx").alias("bx"), F.col("re.by").alias("by"),
+        F.lit(0.0).alias("ta"), F.lit(1.0).alias("tb"),
     )
-    first_shared = F.greatest(F.col("g_lo"), _band(F.least("ay", "by"), h) - 1)
-    re_seg = re_seg.where(F.col("band") == first_shared).withColumn("ta", F.lit(0.0)).withColumn("tb", F.lit(1.0))
     re_pieces = clip_pieces(re_seg, "pe", ["pid", "ox", "oy", "region"]).where(~F.col("border"))
     rx, ry = F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")
     part2 = re_pieces.select(
