@@ -19,15 +19,14 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_source(spark, name, data_dir)
 
 
-def write_table(df: DataFrame, data_dir: str, name: str, fmt: str = "parquet", partitions: int | None = None) -> DataFrame:
+def write_table(df: DataFrame, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Overwrite the named result table of this data folder and return it read back.
 
     Reading the written table back cuts the lineage, so later steps restart from stored data.
     """
     spark = df.sparkSession
     path = f"{data_output_root(spark, data_dir)}/{name}"
-    out = df.coalesce(partitions) if partitions else df
-    out.write.mode("overwrite").format(fmt).save(path)
+    df.write.mode("overwrite").format(fmt).save(path)
     return spark.read.format(fmt).load(path)
 
 

@@ -76,7 +76,7 @@ def master_frame(spark: SparkSession, data_dir: str, prefix: str = zones.DEFAULT
 def build_master(spark: SparkSession, data_dir: str, prefix: str = zones.DEFAULT_PREFIX) -> DataFrame:
     """Build the master table, write it (with outlines, overwriting) and return it read back."""
     master = master_frame(spark, data_dir, prefix)
-    written = common.write_table(master, data_dir, "master", partitions=1)
+    written = common.write_table(master, data_dir, "master")
     return with_srid(written, "geometry", WGS84).orderBy(ZONE_KEY)
 
 
@@ -108,7 +108,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_master_csv(master: DataFrame, path: str) -> None:
     """Export the master table (without outlines) as UTF-8 delimited text with a header."""
-    master.select(*MASTER_COLUMNS).coalesce(1).write.mode("overwrite").options(**common.CSV_EXPORT).csv(path)
+    master.select(*MASTER_COLUMNS).write.mode("overwrite").options(**common.CSV_EXPORT).csv(path)
 
 
 def read_master_csv(spark: SparkSession, path: str) -> DataFrame:

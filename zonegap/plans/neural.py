@@ -132,5 +132,5 @@ def run_neural_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "neural/baseline_metrics": run.baseline.metrics,
     }
     for name, df in outputs.items():
-        df.coalesce(1).write.mode("overwrite").option("header", "true").csv(f"{root}/{name}")
+        df.write.mode("overwrite").option("header", "true").csv(f"{root}/{name}")
     return comparison

@@ -140,8 +140,8 @@ class RankingRun:
             "ranking/ranking": self.ranking,
         }
         for name, df in tables.items():
-            df.coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}")
-        self.scored_zone_features().coalesce(1).write.mode("overwrite").text(f"{root}/ranking/scored_zones_geojson")
+            df.write.mode("overwrite").parquet(f"{root}/{name}")
+        self.scored_zone_features().write.mode("overwrite").text(f"{root}/ranking/scored_zones_geojson")
         self.summary().coalesce(1).write.mode("overwrite").json(f"{root}/ranking/run_summary")
 
 
@@ -243,7 +243,7 @@ def ranked_zone_layer(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(*cols).alias("properties"),
         polygon_to_geojson(F.col("geometry")).alias("geometry"),
     )
-    joined.select(F.to_json(feature).alias("value")).coalesce(1).write.mode("overwrite").text(
+    joined.select(F.to_json(feature).alias("value")).write.mode("overwrite").text(
         f"{data_output_root(spark, data_dir)}/ranked_zone_layer"
     )
     return joined.select(*cols).orderBy(ZONE_KEY)
@@ -253,7 +253,7 @@ def ranked_zone_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ranking as UTF-8 delimited text with a header and read it back unchanged."""
     ranked = RankingRun(spark, data_dir).ranking.select("priority_rank", ZONE_KEY, ZONE_NAME, "priority_score")
     path = f"{data_output_root(spark, data_dir)}/ranking_csv"
-    ranked.coalesce(1).write.mode("overwrite").options(**common.CSV_EXPORT).csv(path)
+    ranked.write.mode("overwrite").options(**common.CSV_EXPORT).csv(path)
     back = spark.read.schema(
         "priority_rank bigint, arrondissement_code string, arrondissement_name string, priority_score double"
     ).option("header", "true").option("escape", '"').csv(path)
