@@ -31,13 +31,15 @@ SPLIT_PATTERN = (
 #: A space between white space on both sides; only there does cutting before a space change the split.
 _INNER_SPACE = regex.compile(r"\p{White_Space} (?:\p{White_Space}|$)")
 
-MAX_STATES = 200_000
-MAX_PAIRS = 1_000_000
+MAX_STATES = 120_000
+MAX_PAIRS = 200_000
 #: States are compared by the tokens still open to them when these are at most so many.
 MAX_COMPARED = 12
 #: Pieces and words remembered per worker.
-MAX_CACHED_PIECES = 400_000
-MAX_CACHED_WORDS = 200_000
+MAX_CACHED_PIECES = 60_000
+MAX_CACHED_WORDS = 120_000
+#: Texts whose results are handed on together; a worker holds no more of its output than that.
+BLOCK_ROWS = 500
 _NEVER = 1 << 62
 
 
@@ -66,6 +68,7 @@ class Transducer:
     def _reset(self) -> None:
         start = ((-1, b"", ()),)
         self._numbers, self._states, self._next = {start: 0}, [start], [{}]
+        self._alike.clear()
 
     def _merge(self, token: bytes, limit: int) -> list[bytes]:
         """Plain BPE of a short byte string, using only merges below a rank."""
@@ -105,16 +108,19 @@ class Transducer:
         if known is None:
             if len(self._stable) > MAX_PAIRS:
                 self._stable.clear()
-            known, ranks = True, self.ranks
-            for a, a_until in self._edge(left, 1):
-                for b, b_until in self._edge(right, 0):
-                    rank = ranks.get(a + b)
-                    # At equal rank the leftmost pair merges first, so a tie goes to the left token.
-                    if rank is not None and rank < a_until and rank <= b_until:
-                        known = False
-            self._stable[key] = known
+            known = self._stable[key] = self._keeps_border(left, right)
         return known
 
+    def _keeps_border(self, left: int, right: int) -> bool:
+        rank_of, heads = self.ranks.get, self._edge(right, 0)
+        for a, a_until in self._edge(left, 1):
+            for b, b_until in heads:
+                rank = rank_of(a + b)
+                # At equal rank the leftmost pair merges first, so a tie goes to the left token.
+                if rank is not None and rank < a_until and rank <= b_until:
+                    return False
+        return True
+
     def _after(self, last: int, partial: bytes, longer: list[int]) -> int | None:
         """A token that leaves the same continuations of ``partial`` open as ``last`` does; None if none is open."""
         if not longer:
@@ -180,11 +186,12 @@ class TextEncoder:
     def _exact(self, text: str) -> bytes:
         """Packed ids of a text, piece by piece."""
         out = []
-        for piece in self.split(text):
+        found = self.split(text)
+        for piece in found:
             ids = self.pieces.get(piece)
             if ids is None:
                 ids = np.array(self.transducer.encode(piece.encode()), np.int32).tobytes()
-                if len(piece) <= 64:
+                if len(piece) <= 64 and len(found) > 1:  # a word of one piece is remembered as a word
                     if len(self.pieces) >= MAX_CACHED_PIECES:
                         self.pieces.clear()
                     self.pieces[piece] = ids
@@ -270,6 +277,12 @@ def _decoder(rank_file: bytes) -> TokenDecoder:
     return TokenDecoder(rank_file)
 
 
+def _blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for at in range(0, max(1, len(batch)), BLOCK_ROWS):
+            yield batch.slice(at, BLOCK_ROWS)
+
+
 def _lists(arrays: Iterable[bytes]) -> pa.Array:
     arrays = list(arrays)
     offsets = np.concatenate([[0], np.cumsum([len(a) // 4 for a in arrays], dtype=np.int64)]).astype(np.int32)
@@ -282,7 +295,7 @@ def token_ids(column: str, rank_file: bytes):
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(rank_file)
-        for texts in batches:
+        for texts in _blocks(batches):
             yield _lists(encoder.encode(t.as_py() or "") for t in texts)
 
     return encode(F.col(column))
@@ -294,7 +307,7 @@ def tokens_text(column: str, rank_file: bytes):
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = _decoder(rank_file)
-        for lists in batches:
+        for lists in _blocks(batches):
             yield pa.array([decoder.to_text(np.asarray(ids.values) if ids.is_valid else np.empty(0, np.int32)) for ids in lists], pa.string())
 
     return decode(F.col(column))
