@@ -32,12 +32,12 @@ SPLIT_PATTERN = (
 _INNER_SPACE = regex.compile(r"\p{White_Space} (?:\p{White_Space}|$)")
 
 MAX_STATES = 120_000
-MAX_PAIRS = 200_000
+MAX_PAIRS = 400_000
 #: States are compared by the tokens still open to them when these are at most so many.
 MAX_COMPARED = 12
 #: Pieces and words remembered per worker.
-MAX_CACHED_PIECES = 60_000
-MAX_CACHED_WORDS = 120_000
+MAX_CACHED_PIECES = 120_000
+MAX_CACHED_WORDS = 160_000
 #: Texts whose results are handed on together; a worker holds no more of its output than that.
 BLOCK_ROWS = 500
 _NEVER = 1 << 62
