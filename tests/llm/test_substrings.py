@@ -51,6 +51,22 @@ def test_removed_words_equal_brute_force(spark, size, batch):
         assert tuple(got[i]) == expected, (i, texts[i])
 
 
+def test_copies_in_other_batches_meet_phrases_that_are_frequent_in_one(spark):
+    rng, texts = random.Random(3), []
+    for case in range(60):  # a text with a common line, the line in another text, and a copy of the first
+        line = [f"line{case}x{i}" for i in range(30)]
+        first, other = ([f"{name}{case}x{i}" for i in range(12)] for name in ("first", "other"))
+        texts += [" ".join(first[:6] + line + first[6:]), " ".join(other[:6] + line + other[6:]), " ".join(first[:6] + line + first[6:])]
+    rng.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        got = {r.doc_id: r.repeats for r in remove_repeated_passages(docs, joined=True).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [tuple(got[i]) for i in range(len(texts))] == brute(texts, 35)
+
+
 def test_kept_text_keeps_its_white_space(spark):
     shared = " ".join(f"s{i}" for i in range(40))
     docs = spark.createDataFrame([(1, f"One\n two\t{shared}\n\nthree  "), (2, f"{shared} end"), (3, "  alone "), (4, None)], "doc_id long, text string")

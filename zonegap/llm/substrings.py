@@ -67,7 +67,8 @@ def _list_phrases(text_col: str, min_words: int, size: int):
 
     ``mark`` holds the phrase's position times four, plus flags for what the batch already settled. Phrases
     met twice in the batch are known to repeat. They are grouped by their surroundings, which spreads them,
-    and one row without a position tells the phrase's own group that it repeats.
+    and one row without a position tells the phrase's own group that it repeats. That row's surroundings equal
+    no others, so the group's rows stay open and meet the windows that were grouped elsewhere.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +98,7 @@ def _list_phrases(text_col: str, min_words: int, size: int):
             mark = np.where(known & ~settled, mark + OPEN, mark)
             yield _batch(
                 group=np.concatenate([group[~settled], phrase[witness]]),
-                around=np.concatenate([around[~settled], around[witness]]),
+                around=np.concatenate([around[~settled], np.zeros(witness.sum(), np.uint64)]),
                 key=np.concatenate([key[~settled], key[witness]]),
                 mark=np.concatenate([mark[~settled], np.full(witness.sum(), -1)]),
             )
