@@ -75,6 +75,13 @@ def test_one_document_of_each_group_stays_with_all_columns(spark):
     assert one_per_group(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_one_row_stays_of_repeated_rows_and_of_rows_without_an_id(spark):
+    same, other, third = "same text here now", "another thing altogether then", "nothing like the rest of them"
+    rows = [(7, same, "p"), (7, same, "p"), (None, same, "p"), (None, other, "q"), (None, other, "q"), (7, third, "r"), (8, third, "r"), (None, third, "r")]
+    kept = one_per_group(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(kept.collect(), key=lambda r: r.point) == [rows[0], rows[3], rows[5]]
+
+
 def test_null_ids_and_repeated_rows(spark):
     rows = [(None, "same text here now", "p"), (7, "same text here now", "q"), (7, "same text here now", "q")]
     got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).groupBy("doc_id", "component_id").agg(F.count("*").alias("n")).collect()

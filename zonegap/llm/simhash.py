@@ -194,13 +194,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents without near-duplicates: of each group only the one with the smallest id stays, columns unchanged.
+    """The documents without near-duplicates: exactly one row of each group stays, columns unchanged.
 
-    Ids are taken as unique: rows that share the kept id all stay.
+    It is the one with the smallest id; rows without an id stay only where no other row of the group has one.
+    Rows that share the id are told apart by their text, and of rows with equal id and text any one stays.
+    Id and text are compared by a 64-bit hash.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col("component_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]), "left_semi")
+    keyed = docs.withColumn("_row_key", F.xxhash64(id_col, text_col))
+    order = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col("_row_key").alias("key"))
+    groups = near_duplicate_groups(keyed.select(order.alias("_row"), text_col), "_row", text_col, shingle_words, max_bits)
+    kept = groups.select(F.col("component_id.key").alias("_row_key")).distinct()
+    return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(*docs.columns)
 
 
 def document_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
