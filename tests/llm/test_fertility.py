@@ -3,6 +3,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from zonegap.llm.fertility import judge_quality, keep_good_texts
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -50,3 +52,22 @@ def test_prose_stays_and_symbol_runs_go(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
     assert keep_good_texts(docs.limit(0), MODEL).count() == 0
+
+
+def test_texts_without_letters_go(spark):
+    rng = random.Random(2)
+    signs = ["0123456789", "0123456789#$%&*+-=/", "-=_~", "→•—│", "😀😁😂🚀"]
+    texts = [" ".join("".join(rng.choices(pool, k=rng.randint(1, 9))) for _ in range(400)) for pool in signs]
+    docs = spark.createDataFrame([*enumerate(texts), (9, PROSE + " → 1984 😀")], "doc_id long, text string")
+    judged = {r.doc_id: (r.quality.script, r.quality.kept) for r in judge_quality(docs, MODEL).collect()}
+    assert judged == {i: ("none", False) for i in range(len(texts))} | {9: ("latin", True)}
+
+
+def test_labelled_texts_are_told_apart(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality is not null").select("doc_id", F.col("quality").alias("good"))
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").join(labels, "doc_id")
+    judged = judge_quality(docs, MODEL).where("not quality.base_failed")
+    kept = {r.good: (r.kept, r.n) for r in judged.groupBy("good").agg(F.count_if("quality.kept").alias("kept"), F.count("*").alias("n")).collect()}
+    assert kept[1][0] == kept[1][1]
+    assert 50 * kept[0][0] <= docs.where("good = 0").count()

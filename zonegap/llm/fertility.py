@@ -4,7 +4,7 @@ A vocabulary learned from ordinary prose spends few tokens on ordinary prose. Te
 symbols, shouting, markup debris, broken encodings) is cut into many short tokens, into single bytes, or into
 the same few tokens over and over. Three measures show it: characters per token, the share of byte-fallback
 tokens, and the entropy of the text's tokens. Each script has its own bands, because a vocabulary covers
-scripts unevenly.
+scripts unevenly. Texts without letters are no prose in any script.
 """
 
 from __future__ import annotations
@@ -35,7 +35,10 @@ MEASURES = (
 
 @dataclass(frozen=True)
 class Band:
-    """Limits a text of one script must keep. The entropy limit is in bits and holds for long texts."""
+    """Limits a text of one script must keep. Those of characters and entropy (in bits) hold for long texts.
+
+    Symbols don't count as characters here: tied to ordinary words, they would hide how many tokens they cost.
+    """
 
     min_chars_per_token: float
     max_byte_share: float
@@ -43,9 +46,10 @@ class Band:
 
 
 #: Bands by the script most of a text's letters belong to; ``other`` holds for scripts without their own.
-#: Scripts that the vocabulary covers poorly are cut into bytes and need wide bands.
+#: Scripts that the vocabulary covers poorly are cut into bytes and need wide bands. Texts without letters have
+#: the script ``none``, which has no band, so they are never kept.
 BANDS = {
-    "latin": Band(1.2, 0.10, 5.5),
+    "latin": Band(1.6, 0.10, 5.5),
     "greek": Band(0.8, 0.20, 4.0),
     "cyrillic": Band(1.0, 0.10, 5.0),
     "arabic": Band(0.7, 0.30, 4.0),
@@ -54,6 +58,8 @@ BANDS = {
 }
 #: A text of n tokens may fall short of its entropy limit by this over the root of n, the spread of the estimate.
 ENTROPY_SLACK = 6.0
+#: Likewise for characters per token, as a share of the text's own value.
+CHARS_SLACK = 2.0
 #: Lead bytes of UTF-8 sequences by script (ASCII letters count as Latin).
 _SCRIPT_BYTES = {
     "latin": [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC3, 0xCA)],
@@ -63,10 +69,23 @@ _SCRIPT_BYTES = {
     "cjk": [*range(0xE3, 0xEE)],
     "other": [0xCC, 0xCD, 0xD4, 0xD5, 0xD6, 0xD7, *range(0xDC, 0xE3), 0xEE, 0xEF, *range(0xF0, 0xF5)],
 }
-_SCRIPTS = list(_SCRIPT_BYTES)
-_SCRIPT_OF = np.full(256, len(_SCRIPTS), np.uint8)
+_SCRIPTS = [*_SCRIPT_BYTES, "none"]
+_SCRIPT_OF = np.full(256, len(_SCRIPTS) - 1, np.uint8)
 for _number, _lead in enumerate(_SCRIPT_BYTES.values()):
     _SCRIPT_OF[_lead] = _number
+#: Lead bytes that letters share with punctuation, arrows, boxes and emoji: the second bytes that mean these.
+_SIGN_BYTES = {0xE2: (0x80, 0xB0), 0xE3: (0x80, 0x81), 0xF0: (0x9F, 0xA0)}
+
+
+def _main_scripts(block: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Number of the script that most letters of each text belong to; the last one for texts without letters."""
+    scripts = _SCRIPT_OF[block]
+    for lead, (low, high) in _SIGN_BYTES.items():
+        at = np.flatnonzero(block[:-1] == lead)
+        second = block[at + 1]
+        scripts[at[(second >= low) & (second < high)]] = len(_SCRIPTS) - 1
+    letters = np.stack([_per_row(scripts == n, bounds) for n in range(len(_SCRIPTS) - 1)])
+    return np.where(letters.sum(axis=0) > 0, letters.argmax(axis=0), len(_SCRIPTS) - 1)
 
 
 def _per_row(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -151,8 +170,7 @@ def text_measures(column: str, model: bytes):
             parts = []
             for row, block, bounds in text_blocks(texts):
                 base = _base_counts(block, bounds)
-                letters = np.stack([_per_row(_SCRIPT_OF[block] == n, bounds) for n in range(len(_SCRIPTS))])
-                script = np.where(letters.sum(axis=0) > 0, letters.argmax(axis=0), len(_SCRIPTS) - 1)
+                script = _main_scripts(block, bounds)
                 tokens = vocabulary.tokens([t or "" for t in texts.slice(row, len(bounds) - 1).to_pylist()])
                 n, bytes_share, entropy = (np.array(x) for x in zip(*map(vocabulary.measure, tokens), strict=True))
                 ratio = base[1] / np.maximum(n, 1)
@@ -169,20 +187,23 @@ def judge_quality(docs: DataFrame, model_path: str, text_col: str = "text", band
     """The table with a struct ``quality``: counts, vocabulary measures, ``base_failed`` and ``kept``.
 
     A text fails the base rules with under 10 words, or if more than 20 % of its words lie in five-word
-    windows that occur twice or more. It is kept if it passes them and stays within its script's band.
+    windows that occur twice or more. It is kept if it passes them and stays within its script's band;
+    scripts without a band are not kept.
     Null and empty texts have no words and fail. An input column named ``quality`` is replaced.
     """
     with open(model_path, "rb") as file:
         measured = docs.withColumn("quality", text_measures(text_col, file.read()))
     q = {name.split(" ")[0]: F.col("quality." + name.split(" ")[0]) for name in MEASURES.split(", ")}
     failed = (q["n_words"] < 10) | (100 * q["n_repeat_words"] > 20 * q["n_words"])
+    spread = 1 / F.sqrt(F.greatest(q["n_tokens"], F.lit(1)))
+    plain_chars = (q["word_chars"] - q["n_symbols"]) / F.greatest(q["n_tokens"], F.lit(1))
     within = F.lit(False)
     for script, band in (bands or BANDS).items():
         within = within | (
             (q["script"] == script)
-            & (q["chars_per_token"] >= band.min_chars_per_token)
+            & (plain_chars * (1 + CHARS_SLACK * spread) >= band.min_chars_per_token)
             & (q["byte_share"] <= band.max_byte_share)
-            & (q["token_entropy"] + ENTROPY_SLACK / F.sqrt(F.greatest(q["n_tokens"], F.lit(1))) >= band.min_entropy)
+            & (q["token_entropy"] + ENTROPY_SLACK * spread >= band.min_entropy)
         )
     return measured.withColumn("quality", F.struct("quality.*", failed.alias("base_failed"), (~failed & within).alias("kept")))
 
