@@ -1,17 +1,15 @@
-"""Repeated passages across a corpus, found in a suffix tree that is split by prefixes and built only where needed.
+"""Repeated passages across a corpus, found by comparing hashes of fixed windows of words.
 
-A passage of ``min_words`` words repeats if two suffixes of the corpus agree on so many words, that is, if
-the suffix tree has an internal node at that depth. The tree is never held whole:
+A passage repeats if a window of ``min_words`` words occurs twice. Comparing all windows would shuffle a row for
+every word, so most are settled before:
 
-1. Suffixes are first filed by a short prefix. Every window of ``min_words`` words holds a phrase of eight
-   words that is lowest by hash; suffixes that begin at these phrases (one word in twelve) stand for all
-   others. A phrase that occurs once is a leaf: no window around it repeats, and it is dropped.
+1. Every window holds a phrase of eight words that is lowest by hash; these phrases (one word in twelve) stand
+   for all windows. If a phrase occurs once, no window around it repeats, and it is dropped.
 2. A phrase whose whole surroundings repeat is settled at once: all windows around it repeat.
-3. Only for the rest, at the borders of repeats, is the prefix lengthened: each window's suffix is filed by
-   all of its words and sorted, and neighbours that agree mark a deep internal node. Runs of such suffixes are the
-   maximal repeats.
+3. Only for the rest, at the borders of repeats, are the windows themselves filed by a hash of all their words and
+   sorted; equal neighbours are repeats.
 
-Groups are read in sorted order, one row at a time, so their size doesn't matter for memory. A prefix that
+Groups are read in sorted order, one row at a time, so their size doesn't matter for memory. A phrase that
 is frequent within a batch is settled there, and one row stands for it in the shuffle, so passages that a large
 part of the corpus shares don't gather in one task.
 """
@@ -190,7 +188,7 @@ def _list_suffixes(text_col: str, min_words: int, size: int):
 
 
 def _deep_nodes(rows: list[np.ndarray], before: np.ndarray, after: np.ndarray) -> pa.RecordBatch | None:
-    """Suffixes that share all words of a window with a neighbour in sorted order, or were known to repeat."""
+    """Windows that equal a neighbour in sorted order, or were known to repeat."""
     _, _, key, at = rows
     keep = (before == 2) | (after == 2) | (at < 0)
     return _batch(key=key[keep], at=np.where(at < 0, -1 - at, at)[keep]) if keep.any() else None
