@@ -64,11 +64,11 @@ def word_spans(data: np.ndarray, word_bytes: np.ndarray = NOT_SPACE) -> tuple[np
     return edges[::2], edges[1::2]
 
 
-def _pieces(data: np.ndarray, word_bytes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of about PIECE_BYTES that end between words."""
+def cut_ranges(data: np.ndarray, word_bytes: np.ndarray, size: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of about ``size`` bytes that end between words."""
     at = 0
     while at < len(data):
-        end = at + PIECE_BYTES
+        end = at + size
         while end < len(data) and len(gap := np.flatnonzero(~word_bytes[data[end : end + 4096]])) == 0:
             end += 4096
         end = min(len(data), end + int(gap[0])) if end < len(data) else len(data)
@@ -80,7 +80,7 @@ def word_hashes(data: np.ndarray, word_bytes: np.ndarray = NOT_SPACE, fold: bool
     """Starts, ends and hashes of the words in data; ``fold`` reads A-Z as a-z."""
     codes = _BYTE_CODES[_FOLD] if fold else _BYTE_CODES
     found = []
-    for at, end in _pieces(data, word_bytes):
+    for at, end in cut_ranges(data, word_bytes):
         piece = data[at:end]
         starts, ends = word_spans(piece, word_bytes)
         found.append((starts + at, ends + at, span_hashes(codes[piece], starts, ends)))
