@@ -26,7 +26,9 @@ LONGEST = 4
 #: Highest possible score; a phrase has it if its parts occur nowhere else.
 SCALE = 2_000_000
 #: Occurrences that a task gathers before it adds equal ones up.
-TALLY_ROWS = 2_000_000
+TALLY_ROWS = 1_000_000
+#: Text whose phrases are added up together in memory, about.
+BUCKET_BYTES = 8 << 20
 #: Bits of the map of open phrases (8 MB), and of one row that it is collected in.
 MAP_BITS, ROW_BITS = 1 << 26, 1 << 15
 
@@ -67,44 +69,49 @@ class PhraseMap:
         return (self.bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def _added_up(columns: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Rows with their counts (the last column) added over equal rows, sorted by a hash, which comes first."""
+    key = np.zeros(len(columns[0]), np.uint64)
+    for column in columns[:-1]:
+        key = spread(key + column.view(np.uint64))
+    order = np.argsort(key)
+    key, columns = key[order], [c[order] for c in columns]
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns[:-1]], axis=0)
+    starts = np.flatnonzero(new)
+    return key[starts], [c[starts] for c in columns[:-1]] + [np.add.reduceat(columns[-1], starts)]
+
+
 class _Tally:
-    """Occurrences of word sequences in one task, added up now and then."""
+    """Occurrences of word sequences in one task, added up now and then and handed on in packed buckets."""
 
-    def __init__(self, width: int):
-        self.width, self.parts, self.rows, self.languages = width, [], 0, {}
+    def __init__(self, width: int, bucket_bits: int):
+        self.width, self.shift, self.parts, self.rows = width, np.uint64(64 - bucket_bits), [], 0
 
     def add(self, language: np.ndarray, words: list[np.ndarray], counts: np.ndarray | None = None) -> None:
-        filled = words + [np.zeros(len(language), np.uint64)] * (self.width - len(words))
+        filled = [w.view(np.int64) for w in words] + [np.zeros(len(language), np.int64)] * (self.width - len(words))
         self.parts.append([language, *filled, np.ones(len(language), np.int64) if counts is None else counts])
         self.rows += len(language)
 
     def batches(self, last: bool = False) -> Iterator[pa.RecordBatch]:
-        """Counts that are ready to go: none before enough has been gathered, or all of them at the end."""
+        """What is ready to go: nothing before enough has been gathered, or all of it at the end."""
         if not self.rows or not last and self.rows < TALLY_ROWS:
             return
-        columns = [np.concatenate(c) for c in zip(*self.parts, strict=True)]
-        key = columns[0].astype(np.uint64)
-        for words in columns[1:-1]:
-            key = spread(key + words)
-        order = np.argsort(key)
-        columns = [c[order] for c in columns]
-        new = np.ones(len(order), bool)
-        new[1:] = np.any([c[1:] != c[:-1] for c in columns[:-1]], axis=0)
-        starts = np.flatnonzero(new)
-        columns = [c[starts] for c in columns[:-1]] + [np.add.reduceat(columns[-1], starts)]
-        if not last and len(starts) < TALLY_ROWS // 2:
-            self.parts, self.rows = [columns], len(starts)
+        columns, self.parts = [np.concatenate(c) for c in zip(*self.parts, strict=True)], []
+        key, columns = _added_up(columns)
+        if not last and len(key) < TALLY_ROWS // 2:
+            self.parts, self.rows = [columns], len(key)
             return
-        self.parts, self.rows = [], 0
-        names = pa.array(list(self.languages), pa.string())
-        arrays = [names.take(pa.array(columns[0])), *[pa.array(c.view(np.int64)) for c in columns[1:]]]
-        whole = pa.RecordBatch.from_arrays(arrays, names=["lang", *[f"w{i + 1}" for i in range(self.width)], "n"])
-        yield from (whole.slice(at, 50_000) for at in range(0, len(whole), 50_000))
+        self.rows = 0
+        bucket = (key >> self.shift).astype(np.int32)
+        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        packed = [np.stack([c[a:b] for c in columns]).tobytes() for a, b in zip(starts, [*starts[1:], len(key)], strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), pa.array(packed, pa.binary())], names=["bucket", "rows"])
 
 
-def _sentences(batch: pa.RecordBatch, codes: dict[str, int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Stretches of a batch's texts: bytes, and per word its start, end, code, piece and language number."""
-    language = np.array([codes.setdefault(x, len(codes)) for x in batch.column(0).to_pylist()], np.int32)
+def _sentences(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Stretches of a batch's texts: bytes, and per word its start, end, code, piece and language."""
+    language = batch.column(0).to_numpy(zero_copy_only=False)
     for row, block, bounds in text_blocks(batch.column(1)):
         for at, end in cut_ranges(block, ~_BREAKS):
             data = block[at:end]
@@ -113,18 +120,19 @@ def _sentences(batch: pa.RecordBatch, codes: dict[str, int]) -> Iterator[tuple[n
             yield data, starts, ends, words, np.cumsum(_BREAKS[data], dtype=np.int32)[starts], language[row + text]
 
 
-def count_phrases(texts: DataFrame, opened: PhraseMap | None = None) -> DataFrame:
-    """Counts of (lang, phrase), where a phrase is an array of word codes, over all texts (lang, text).
+def count_phrases(texts: DataFrame, least: int, bucket_bits: int, opened: PhraseMap | None = None) -> DataFrame:
+    """Counts f, ``least`` or more, of (language, phrase) over all texts; a phrase is an array of word codes.
 
     Without ``opened``: all single words, all phrases of two words, and each language's total as an empty phrase.
-    Else: all phrases that are one word longer, on either side, than one in the map.
+    Else: all phrases that are one word longer, on either side, than one in the map. The counts meet in
+    2 ** ``bucket_bits`` buckets, each of which is added up in memory.
     """
     width = 2 if opened is None else LONGEST
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = _Tally(width)
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = _Tally(width, bucket_bits)
         for batch in batches:
-            for _, _, _, words, piece, language in _sentences(batch, tally.languages):
+            for _, _, _, words, piece, language in _sentences(batch):
                 if opened is None:
                     present, counts = np.unique(language, return_counts=True)
                     tally.add(present, [], counts)
@@ -140,10 +148,17 @@ def count_phrases(texts: DataFrame, opened: PhraseMap | None = None) -> DataFram
                 yield from tally.batches()
         yield from tally.batches(last=True)
 
-    names = [f"w{i + 1}" for i in range(width)]
-    counts = texts.mapInArrow(run, f"lang string, {', '.join(f'{n} long' for n in names)}, n long")
-    total = counts.groupBy("lang", *names).agg(F.sum("n").alias("f"))
-    return total.select("lang", F.filter(F.array(*names), lambda w: w != 0).alias("phrase"), "f")
+    names = ["language", *[f"w{i + 1}" for i in range(width)], "f"]
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        rows = np.concatenate([np.frombuffer(r.as_buffer(), np.int64).reshape(len(names), -1) for r in bucket.column("rows")], axis=1)
+        _, columns = _added_up(list(rows))
+        kept = (columns[-1] >= least) | (columns[1] == 0)
+        return pa.table([pa.array(c[kept]) for c in columns], names=names)
+
+    packed = texts.mapInArrow(gather, "bucket int, rows binary")
+    counts = packed.groupBy("bucket").applyInArrow(add_up, ", ".join(f"{n} long" for n in names))
+    return counts.select("language", F.filter(F.array(*names[1:-1]), lambda w: w != 0).alias("phrase"), "f")
 
 
 def _exact(count: Column) -> Column:
@@ -155,27 +170,27 @@ def _rated(phrases: DataFrame, counts: DataFrame) -> DataFrame:
 
     ``weakest`` is null while a part has not been counted; such a phrase cannot reach the score needed.
     """
-    cuts = phrases.select("lang", "phrase", F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), F.size("phrase") - 1)).alias("k"))
+    cuts = phrases.select("language", "phrase", F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), F.size("phrase") - 1)).alias("k"))
     cuts = cuts.withColumns({"left": F.slice("phrase", 1, F.col("k")), "right": F.slice("phrase", F.col("k") + 1, LONGEST)})
-    cuts = cuts.join(counts.select("lang", F.col("phrase").alias("left"), F.col("f").alias("l")), ["lang", "left"], "left")
-    cuts = cuts.join(counts.select("lang", F.col("phrase").alias("right"), F.col("f").alias("r")), ["lang", "right"], "left")
+    cuts = cuts.join(counts.select("language", F.col("phrase").alias("left"), F.col("f").alias("l")), ["language", "left"], "left")
+    cuts = cuts.join(counts.select("language", F.col("phrase").alias("right"), F.col("f").alias("r")), ["language", "right"], "left")
     score = F.expr(f"cast({SCALE} as decimal(7,0)) * cast(a as decimal(20,0)) div cast(l + r as decimal(20,0))")
     outer = F.least(F.min(F.when(F.size("left") == 1, F.col("l"))), F.min(F.when(F.size("right") == 1, F.col("r"))))
-    rated = cuts.withColumn("score", score).groupBy("lang", "phrase", "a").agg(
+    rated = cuts.withColumn("score", score).groupBy("language", "phrase", "a").agg(
         F.when(F.count("score") == F.count(F.lit(1)), F.min(F.struct("score", "k", "l", "r"))).alias("weakest"), outer.alias("outer")
     )
     bound = F.expr(f"cast({SCALE} as decimal(7,0)) * cast(a as decimal(20,0)) div cast(outer + a as decimal(20,0))")
     parts = F.array(F.slice("phrase", 1, F.size("phrase") - 1), F.slice("phrase", 2, LONGEST))
-    longer = phrases.where(F.size("phrase") > 2).select("lang", F.explode(parts).alias("phrase"), "f")
-    longer = longer.groupBy("lang", "phrase").agg(F.max("f").alias("longer"))
-    return rated.withColumn("bound", bound).join(longer, ["lang", "phrase"], "left")
+    longer = phrases.where(F.size("phrase") > 2).select("language", F.explode(parts).alias("phrase"), "f")
+    longer = longer.groupBy("language", "phrase").agg(F.max("f").alias("longer"))
+    return rated.withColumn("bound", bound).join(longer, ["language", "phrase"], "left")
 
 
 def _nth_highest(rows: DataFrame, value: str, n: int) -> DataFrame:
-    """(lang, least): the n-th highest value of each language that has so many rows, by a histogram of whole numbers."""
-    levels = rows.groupBy("lang", F.col(value).alias("least")).count()
-    above = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("least")))
-    return levels.withColumn("above", above).where(F.col("above") >= n).groupBy("lang").agg(F.max("least").alias("least"))
+    """(language, least): the n-th highest value of each language that has so many rows, by a histogram of whole numbers."""
+    levels = rows.groupBy("language", F.col(value).alias("least")).count()
+    above = F.sum("count").over(Window.partitionBy("language").orderBy(F.desc("least")))
+    return levels.withColumn("above", above).where(F.col("above") >= n).groupBy("language").agg(F.max("least").alias("least"))
 
 
 def _word_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -185,7 +200,7 @@ def _word_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for data, starts, ends, words, _, _ in _sentences(batch, {}):
+            for data, starts, ends, words, _, _ in _sentences(batch):
                 at = np.flatnonzero(wanted_map.holds(words, 1))
                 codes, first = np.unique(words[at], return_index=True)
                 new = [(int(c), at[i]) for c, i in zip(codes.view(np.int64), first, strict=True) if int(c) not in seen]
@@ -210,46 +225,50 @@ def mine_collocations(docs: DataFrame, limit: int = 2000, least_count: int = 30,
     ignored. Words are told apart by 64-bit hashes.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "collocations")
-    texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
+    lang = F.coalesce(F.col(lang_col), F.lit("und"))
+    texts = docs.select(F.xxhash64(lang).alias("language"), F.col(text_col).alias("text"))
+    languages = docs.select(lang.alias("lang")).distinct().withColumn("language", F.xxhash64("lang"))
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bucket_bits = max(2, (text_bytes // BUCKET_BYTES).bit_length())
     size = F.size("phrase")
-    count_phrases(texts).where((F.col("f") >= least_count) | (size == 0)).write.parquet(f"{folder}/counts/0")
-    spark.createDataFrame([], "lang string, phrase array<long>").write.parquet(f"{folder}/opened/0")
+    count_phrases(texts, least_count, bucket_bits).write.parquet(f"{folder}/counts/0")
+    spark.createDataFrame([], "language long, phrase array<long>").write.parquet(f"{folder}/opened/0")
 
     turn, needed = 0, None
     while True:
-        counts = spark.read.parquet(*[f"{folder}/counts/{i}" for i in range(turn + 1)]).dropDuplicates(["lang", "phrase"])
+        counts = spark.read.parquet(*[f"{folder}/counts/{i}" for i in range(turn + 1)]).dropDuplicates(["language", "phrase"])
         opened = spark.read.parquet(*[f"{folder}/opened/{i}" for i in range(turn + 1)]).withColumn("opened", F.lit(True))
-        rated = _rated(counts.where(size > 1), counts.where(size > 0)).join(opened, ["lang", "phrase"], "left")
+        rated = _rated(counts.where(size > 1), counts.where(size > 0)).join(opened, ["language", "phrase"], "left")
         rated.write.parquet(f"{folder}/rated/{turn}")
         rated = spark.read.parquet(f"{folder}/rated/{turn}")
         dropped = F.coalesce(_exact(F.col("longer")) * 100 >= _exact(F.col("a")) * 80, F.lit(False))
         settled = rated.where(F.col("weakest").isNotNull() & (F.col("opened") | (size == LONGEST)) & ~dropped)
-        settled = settled.select("lang", "phrase", "a", "weakest.*")
+        settled = settled.select("language", "phrase", "a", "weakest.*")
         needed = _nth_highest(settled, "score", limit)
-        waiting = rated.where(F.col("opened").isNull() & (size < LONGEST)).join(needed, "lang", "left")
+        waiting = rated.where(F.col("opened").isNull() & (size < LONGEST)).join(needed, "language", "left")
         waiting = waiting.where(F.col("least").isNull() | (F.col("bound") >= F.col("least"))).drop("least")
         # A language that lacks phrases opens its best ones, more each time; the others open all that can still get in.
-        best = _nth_highest(waiting.join(needed, "lang", "left_anti"), "bound", 4 * limit << turn)
-        chosen = waiting.join(best, "lang", "left").where(F.col("least").isNull() | (F.col("bound") >= F.col("least")))
+        best = _nth_highest(waiting.join(needed, "language", "left_anti"), "bound", 4 * limit << turn)
+        chosen = waiting.join(best, "language", "left").where(F.col("least").isNull() | (F.col("bound") >= F.col("least")))
         turn += 1
-        chosen.select("lang", "phrase").write.parquet(f"{folder}/opened/{turn}")
+        chosen.select("language", "phrase").write.parquet(f"{folder}/opened/{turn}")
         chosen = spark.read.parquet(f"{folder}/opened/{turn}")
         if chosen.isEmpty():
             break
-        count_phrases(texts, PhraseMap(chosen)).where(F.col("f") >= least_count).write.parquet(f"{folder}/counts/{turn}")
+        count_phrases(texts, least_count, bucket_bits, PhraseMap(chosen)).write.parquet(f"{folder}/counts/{turn}")
 
-    reported = settled.join(needed, "lang", "left").where(F.col("least").isNull() | (F.col("score") >= F.col("least")))
-    words = reported.select("lang", "phrase", F.posexplode("phrase").alias("place", "word"))
-    names = words.join(_word_texts(texts, words.select("word").distinct()), "word").groupBy("lang", "phrase").agg(
+    reported = settled.join(needed, "language", "left").where(F.col("least").isNull() | (F.col("score") >= F.col("least")))
+    words = reported.select("language", "phrase", F.posexplode("phrase").alias("place", "word"))
+    names = words.join(_word_texts(texts, words.select("word").distinct()), "word").groupBy("language", "phrase").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "text"))), lambda w: w["text"]), " ").alias("text")
     )
-    totals = counts.where(size == 0).select("lang", F.col("f").alias("n"))
-    named = reported.join(names, ["lang", "phrase"]).join(totals, "lang").withColumn("part", F.crc32("text") % 64)
+    totals = counts.where(size == 0).select("language", F.col("f").alias("n"))
+    named = reported.join(names, ["language", "phrase"]).join(totals, "language").withColumn("part", F.crc32("text") % 64)
     # Many phrases can tie, so each part of a language is cut to the limit before they meet.
     order = [F.desc("score"), F.desc("a"), "text"]
-    first = named.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))).where(F.col("rank") <= limit)
-    first = first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= limit)
-    return first.select("lang", F.col("rank").cast("long").alias("rank"), F.col("text").alias("phrase"), "a", "l", "r", "n", F.col("score").cast("long").alias("score"))
+    first = named.withColumn("rank", F.row_number().over(Window.partitionBy("language", "part").orderBy(*order))).where(F.col("rank") <= limit)
+    first = first.withColumn("rank", F.row_number().over(Window.partitionBy("language").orderBy(*order))).where(F.col("rank") <= limit)
+    return first.join(languages, "language").select("lang", F.col("rank").cast("long").alias("rank"), F.col("text").alias("phrase"), "a", "l", "r", "n", F.col("score").cast("long").alias("score"))
 
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
