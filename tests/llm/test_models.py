@@ -75,3 +75,14 @@ def test_models_learn_from_few_or_no_labels():
     for train in (train_toxicity_model, train_quality_model):
         assert train([]) is not None
         assert train([("text", 1)]) is not None
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_clean_neighbours_hide_no_insult(spark, seed):
+    rng = random.Random(seed)
+    clean = ["river", "house", "green", "paper", "window", "garden"]
+    texts = [(" ".join(rng.choices(clean, k=60) + ["worthless"] * label), label) for label in (0, 1) for _ in range(150)]  # made up for the test
+    model = train_toxicity_model(texts, seed=seed)
+    cases = spark.createDataFrame([("garden worthles river",), ("worthles",), ("garden river",)], "text string")
+    scores = [r[0] for r in cases.select(toxicity_score("text", model)).collect()]
+    assert min(scores[:2]) > 0.5 > scores[2]

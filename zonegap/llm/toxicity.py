@@ -1,7 +1,7 @@
 """Toxicity of whole texts: subword bags averaged into a linear softmax, so that misspellings share vectors.
 
-A few insults in a long text vanish in its average. The model therefore averages over short runs of words
-and judges a text by its worst run. It first learns from whole texts, then from the run that it finds worst
+A few insults in a long text vanish in its average. The model therefore averages over single words and short
+runs of words, and judges a text by the worst of them, so that clean neighbours hide nothing. It first learns from whole texts, then from the run that it finds worst
 in each, and repeats that, so that the runs that make a text toxic are found without labels of their own.
 """
 
@@ -33,8 +33,8 @@ class ToxicityModel:
     offset: float
 
 
-def _run_scores(block: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Mean score of each run of words in a block, its start and end, and where each text's runs begin."""
+def _run_scores(block: np.ndarray, bounds: np.ndarray, table: np.ndarray, shortest: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of a block the worst mean score of the runs that begin there, that run's start and end, and where each text's words begin."""
     starts, ends = word_spans(block)
     first = np.searchsorted(starts, bounds)
     sums, counts = np.zeros(len(starts)), np.zeros(len(starts))
@@ -47,9 +47,13 @@ def _run_scores(block: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> tup
         counts += np.bincount(word[ok], minlength=len(starts))
     total, number = np.concatenate([[0], np.cumsum(sums)]), np.concatenate([[0], np.cumsum(counts)])
     row_end = np.repeat(first[1:], np.diff(first))
-    last = np.minimum(np.arange(len(starts)) + RUN_WORDS, row_end)
-    score = (total[last] - total[:-1]) / np.maximum(number[last] - number[:-1], 1)
-    return score, starts, ends[last - 1], first
+    here, worst, worst_last = np.arange(len(starts)), np.full(len(starts), -np.inf), np.arange(len(starts))
+    for words in range(shortest, RUN_WORDS + 1):
+        last = np.minimum(here + words, row_end)
+        score = (total[last] - total[:-1]) / np.maximum(number[last] - number[:-1], 1)
+        worse = score > worst
+        worst[worse], worst_last[worse] = score[worse], last[worse]
+    return worst, starts, ends[worst_last - 1], first
 
 
 def _worst_runs(block: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -62,9 +66,9 @@ def _worst_runs(block: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> np.
     return worst
 
 
-def _worst_run(text: np.ndarray, table: np.ndarray) -> tuple[float, bytes]:
+def _worst_run(text: np.ndarray, table: np.ndarray, shortest: int = 1) -> tuple[float, bytes]:
     """Score and bytes of one text's worst run."""
-    score, starts, ends, _ = _run_scores(text, np.array([0, len(text)]), table)
+    score, starts, ends, _ = _run_scores(text, np.array([0, len(text)]), table, shortest)
     if not len(score):
         return -np.inf, b""
     at = int(np.argmax(score))
@@ -82,9 +86,9 @@ def train_toxicity_model(texts: list[tuple[str, int]], rounds: int = 3, seed: in
         model.train(bags, labels, epochs=3, rate=0.3, seed=seed + turn)
         scored = model.table()
         table = scored[:, 1] - scored[:, 0]
-        runs = [_worst_run(d, table) for d in data]
-        scores = np.array([score for score, _ in runs])
-        bags = [text_bag(run, SIZES) for _, run in runs]
+        scores = np.array([_worst_run(d, table)[0] for d in data])
+        # A word is learned with its neighbour: single words would be too few n-grams to generalise from.
+        bags = [text_bag(_worst_run(d, table, RUN_WORDS)[1], SIZES) for d in data]
     if not len(scores) or len(set(labels.tolist())) < 2:
         return ToxicityModel(np.zeros(model.table().shape[0]), 0.0, 20.0 if len(labels) and labels.all() else -20.0)
     ok = np.isfinite(scores)
