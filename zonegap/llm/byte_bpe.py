@@ -13,7 +13,10 @@ back an unfinished character until its remaining bytes arrive.
 from __future__ import annotations
 
 import base64
+import gc
+import hashlib
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -31,13 +34,10 @@ SPLIT_PATTERN = (
 #: A space between white space on both sides; only there does cutting before a space change the split.
 _INNER_SPACE = regex.compile(r"\p{White_Space} (?:\p{White_Space}|$)")
 
-MAX_STATES = 120_000
-MAX_PAIRS = 400_000
+#: Bytes that the transducer's states, the pairs it has compared, and the remembered words may take, about.
+STATE_BYTES, PAIR_BYTES, WORD_BYTES = 192 << 20, 40 << 20, 64 << 20
 #: States are compared by the tokens still open to them when these are at most so many.
 MAX_COMPARED = 12
-#: Pieces and words remembered per worker.
-MAX_CACHED_PIECES = 120_000
-MAX_CACHED_WORDS = 160_000
 #: Texts whose results are handed on together; a worker holds no more of its output than that.
 BLOCK_ROWS = 500
 _NEVER = 1 << 62
@@ -67,9 +67,15 @@ class Transducer:
 
     def _reset(self) -> None:
         start = ((-1, b"", ()),)
-        self._numbers, self._states, self._next = {start: 0}, [start], [{}]
+        self._numbers, self._states = {start: 0}, [start]
+        self._moves: dict[int, tuple[int, tuple[int, ...]]] = {}  # by state and byte: next state, and tokens now certain
+        self._ways = 0
         self._alike.clear()
 
+    def _bytes(self) -> int:
+        """Memory of states and moves, by the measured size of their parts."""
+        return 250 * len(self._states) + 200 * self._ways + 200 * len(self._moves)
+
     def _merge(self, token: bytes, limit: int) -> list[bytes]:
         """Plain BPE of a short byte string, using only merges below a rank."""
         parts = [token[i : i + 1] for i in range(len(token))]
@@ -106,7 +112,7 @@ class Transducer:
         key = left << 32 | right
         known = self._stable.get(key)
         if known is None:
-            if len(self._stable) > MAX_PAIRS:
+            if 100 * len(self._stable) > PAIR_BYTES:
                 self._stable.clear()
             known = self._stable[key] = self._keeps_border(left, right)
         return known
@@ -150,26 +156,26 @@ class Transducer:
         if number is None:
             number = self._numbers[key] = len(self._states)
             self._states.append(key)
-            self._next.append({})
-        return number, tuple(certain)
+            self._ways += len(key)
+        return number << 8, tuple(certain)
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece of the split pattern."""
         whole = self.ranks.get(piece)
         if whole is not None and (len(piece) == 1 or self._split(whole)):
             return [whole]
-        if len(self._states) > MAX_STATES:
+        if self._bytes() > STATE_BYTES:
             self._reset()
         out: list[int] = []
-        state, following = 0, self._next
+        at, moves = 0, self._moves
         for byte in piece:
-            move = following[state].get(byte)
+            move = moves.get(at | byte)
             if move is None:
-                move = following[state][byte] = self._step(state, byte)
-            state = move[0]
-            if move[1]:
-                out += move[1]
-        out += self._states[state][0][2]  # the way that ends here has no partial token and sorts first
+                move = moves[at | byte] = self._step(at >> 8, byte)
+            at, certain = move
+            if certain:
+                out += certain
+        out += self._states[at >> 8][0][2]  # the way that ends here has no partial token and sorts first
         return out
 
 
@@ -182,19 +188,29 @@ class TextEncoder:
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
+        self.held = 0
+
+    def _remember(self, known: dict[str, bytes], text: str, ids: bytes) -> None:
+        if len(text) > 64:
+            return
+        self.held += 200 + len(text) + len(ids)
+        if self.held > WORD_BYTES:
+            self.pieces.clear()
+            self.words.clear()
+            self.held = 0
+        known[text] = ids
 
     def _exact(self, text: str) -> bytes:
         """Packed ids of a text, piece by piece."""
-        out = []
         found = self.split(text)
+        if len(found) == 1:  # a word of one piece is remembered as a word
+            return array("i", self.transducer.encode(text.encode())).tobytes()
+        out = []
         for piece in found:
             ids = self.pieces.get(piece)
             if ids is None:
-                ids = np.array(self.transducer.encode(piece.encode()), np.int32).tobytes()
-                if len(piece) <= 64 and len(found) > 1:  # a word of one piece is remembered as a word
-                    if len(self.pieces) >= MAX_CACHED_PIECES:
-                        self.pieces.clear()
-                    self.pieces[piece] = ids
+                ids = array("i", self.transducer.encode(piece.encode())).tobytes()
+                self._remember(self.pieces, piece, ids)
             out.append(ids)
         return b"".join(out)
 
@@ -212,10 +228,7 @@ class TextEncoder:
             ids = words.get(word)
             if ids is None:
                 ids = self._exact(" " + word)
-                if len(word) <= 64:
-                    if len(words) >= MAX_CACHED_WORDS:
-                        words.clear()
-                    words[word] = ids
+                self._remember(words, word, ids)
             out.append(ids)
         return b"".join(out)
 
@@ -245,15 +258,14 @@ class Utf8Stream:
         return held.decode("utf-8", "replace")
 
 
-class TokenDecoder:
-    """Bytes and text of token ids, by one table lookup for a whole block of ids."""
+class IdTable:
+    """Bytes that stand for each id, joined for a whole block of ids by one table lookup."""
 
-    def __init__(self, rank_file: bytes):
-        pairs = sorted((int(rank), base64.b64decode(token)) for token, rank in (line.split() for line in rank_file.splitlines() if line))
-        self.lengths = np.zeros(pairs[-1][0] + 1, np.int64)
-        self.lengths[[rank for rank, _ in pairs]] = [len(token) for _, token in pairs]
+    def __init__(self, tokens: dict[int, bytes]):
+        self.lengths = np.zeros(max(tokens) + 1, np.int64)
+        self.lengths[list(tokens)] = [len(token) for token in tokens.values()]
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.table = np.frombuffer(b"".join(token for _, token in pairs), np.uint8)
+        self.table = np.frombuffer(b"".join(tokens[rank] for rank in sorted(tokens)), np.uint8)
 
     def to_bytes(self, ids: np.ndarray) -> bytes:
         lengths = self.lengths[ids]
@@ -261,6 +273,14 @@ class TokenDecoder:
         source = np.repeat(self.starts[ids] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
         return self.table[source].tobytes()
 
+
+class TokenDecoder(IdTable):
+    """Bytes and text of token ids."""
+
+    def __init__(self, rank_file: bytes):
+        lines = (line.split() for line in rank_file.splitlines() if line)
+        super().__init__({int(rank): base64.b64decode(token) for token, rank in lines})
+
     def to_text(self, ids: np.ndarray, block: int = 1 << 15) -> str:
         stream = Utf8Stream()
         parts = [stream.feed(self.to_bytes(ids[at : at + block])) for at in range(0, len(ids), block)]
@@ -269,7 +289,9 @@ class TokenDecoder:
 
 @lru_cache(maxsize=2)
 def _encoder(rank_file: bytes) -> TextEncoder:
-    return TextEncoder(rank_file)
+    encoder = TextEncoder(rank_file)
+    gc.freeze()  # the vocabulary stays for good, so the collector need not walk through it
+    return encoder
 
 
 @lru_cache(maxsize=2)
@@ -277,6 +299,12 @@ def _decoder(rank_file: bytes) -> TokenDecoder:
     return TokenDecoder(rank_file)
 
 
+@lru_cache(maxsize=2)
+def _numerals(rank_file: bytes) -> IdTable:
+    """Turns ids into their decimal numbers, each with a space after it."""
+    return IdTable({rank: b"%d " % rank for rank in range(len(_decoder(rank_file).lengths))})
+
+
 def _blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
         for at in range(0, max(1, len(batch)), BLOCK_ROWS):
@@ -326,15 +354,32 @@ def decode_documents(encoded: DataFrame, rank_path: str) -> DataFrame:
     return encoded.withColumn("decoded_text", tokens_text("token_ids", read_ranks(rank_path)))
 
 
+def token_digests(column: str, rank_file: bytes, block: int = 1 << 15):
+    """Column of a round trip's digests: n_tokens, ids_sha256 and decoded_sha256 of whole texts, all in one step."""
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder, numerals = _encoder(rank_file), _decoder(rank_file), _numerals(rank_file)
+        for batch in batches:
+            rows = []
+            for text in batch:
+                ids = np.frombuffer(encoder.encode(text.as_py() or ""), np.int32)
+                listed, decoded, stream = hashlib.sha256(), hashlib.sha256(), Utf8Stream()
+                for at in range(0, len(ids), block):
+                    part = ids[at : at + block]
+                    listed.update(numerals.to_bytes(part)[: None if at + block < len(ids) else -1])
+                    decoded.update(stream.feed(decoder.to_bytes(part)).encode())
+                decoded.update(stream.finish().encode())
+                rows.append((len(ids), listed.hexdigest(), decoded.hexdigest()))
+            n, listed, decoded = zip(*rows, strict=True) if rows else ((), (), ())
+            yield pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(listed, pa.string()), pa.array(decoded, pa.string())], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digest(F.col(column))
+
+
 def round_trip_digests(docs: DataFrame, rank_path: str) -> DataFrame:
     """Per document: doc_id, n_tokens, and SHA-256 of the ids (decimal, space between) and of the decoded bytes."""
-    decoded = decode_documents(encode_documents(docs.select("doc_id", "text"), rank_path), rank_path)
-    return decoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded_text", 256).alias("decoded_sha256"),
-    )
+    return docs.select("doc_id", token_digests("text", read_ranks(rank_path)).alias("found")).select("doc_id", "found.*")
 
 
 def document_token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
