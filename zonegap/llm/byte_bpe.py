@@ -35,11 +35,13 @@ SPLIT_PATTERN = (
 _INNER_SPACE = regex.compile(r"\p{White_Space} (?:\p{White_Space}|$)")
 
 #: Bytes that the transducer's states, the pairs it has compared, and the remembered words may take, about.
-STATE_BYTES, PAIR_BYTES, WORD_BYTES = 192 << 20, 40 << 20, 64 << 20
+STATE_BYTES, PAIR_BYTES, WORD_BYTES = 224 << 20, 48 << 20, 96 << 20
 #: States are compared by the tokens still open to them when these are at most so many.
 MAX_COMPARED = 12
 #: Texts whose results are handed on together; a worker holds no more of its output than that.
 BLOCK_ROWS = 500
+#: First bytes of a piece whose moves are remembered as one.
+HEAD = 4
 _NEVER = 1 << 62
 
 
@@ -69,12 +71,13 @@ class Transducer:
         start = ((-1, b"", ()),)
         self._numbers, self._states = {start: 0}, [start]
         self._moves: dict[int, tuple[int, tuple[int, ...]]] = {}  # by state and byte: next state, and tokens now certain
+        self._heads: dict[bytes, tuple[int, list[int]]] = {}  # where the first bytes of a piece lead
         self._ways = 0
         self._alike.clear()
 
     def _bytes(self) -> int:
         """Memory of states and moves, by the measured size of their parts."""
-        return 250 * len(self._states) + 200 * self._ways + 200 * len(self._moves)
+        return 250 * len(self._states) + 200 * self._ways + 200 * (len(self._moves) + len(self._heads))
 
     def _merge(self, token: bytes, limit: int) -> list[bytes]:
         """Plain BPE of a short byte string, using only merges below a rank."""
@@ -159,6 +162,18 @@ class Transducer:
             self._ways += len(key)
         return number << 8, tuple(certain)
 
+    def _run(self, at: int, data: bytes, out: list[int]) -> tuple[int, list[int]]:
+        """Follow the moves from a state; tokens that become certain are added to ``out``."""
+        moves = self._moves
+        for byte in data:
+            move = moves.get(at | byte)
+            if move is None:
+                move = moves[at | byte] = self._step(at >> 8, byte)
+            at, certain = move
+            if certain:
+                out += certain
+        return at, out
+
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece of the split pattern."""
         whole = self.ranks.get(piece)
@@ -166,15 +181,11 @@ class Transducer:
             return [whole]
         if self._bytes() > STATE_BYTES:
             self._reset()
-        out: list[int] = []
-        at, moves = 0, self._moves
-        for byte in piece:
-            move = moves.get(at | byte)
-            if move is None:
-                move = moves[at | byte] = self._step(at >> 8, byte)
-            at, certain = move
-            if certain:
-                out += certain
+        head = self._heads.get(piece[:HEAD])
+        if head is None:
+            head = self._heads[piece[:HEAD]] = self._run(0, piece[:HEAD], [])
+        out: list[int] = [*head[1]]
+        at = self._run(head[0], piece[HEAD:], out)[0]
         out += self._states[at >> 8][0][2]  # the way that ends here has no partial token and sorts first
         return out
 
@@ -227,7 +238,9 @@ class TextEncoder:
         for word in rest:
             ids = words.get(word)
             if ids is None:
-                ids = self._exact(" " + word)
+                # ASCII letters are always one piece.
+                whole = word.isascii() and word.isalpha()
+                ids = array("i", self.transducer.encode(b" " + word.encode())).tobytes() if whole else self._exact(" " + word)
                 self._remember(words, word, ids)
             out.append(ids)
         return b"".join(out)
