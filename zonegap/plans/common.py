@@ -11,8 +11,10 @@ from zonegap.session import data_output_root
 from zonegap.sources.catalog import read_source
 
 
-#: Quoted text with a header; outer spaces of names are part of them.
-CSV_EXPORT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: Quoted text with a header, written and read; outer spaces and line breaks of names are part of them.
+CSV_EXPORT = {
+    "header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true",
+}
 
 
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

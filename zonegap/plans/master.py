@@ -117,7 +117,7 @@ def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
     Every column is read as text first so nothing is inferred; a byte-order mark before the
     header is ignored.
     """
-    raw = spark.read.option("header", "true").option("escape", '"').option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**common.CSV_EXPORT).csv(path)
     raw = raw.toDF(*[c.lstrip("﻿") for c in raw.columns])
     cols = []
     for f in MASTER_SCHEMA.fields:

@@ -83,12 +83,15 @@ class RankingRun:
     def coefficients(self) -> DataFrame:
         return self.spark.createDataFrame(self.fit.coefficient_rows(), "term_order int, term string, coefficient double")
 
+    @cached_property
+    def fit_metrics(self) -> DataFrame:
+        return linear.regression_metrics(self.predictions, TARGET, "y_predicted", len(self.regressors))
+
     @cached_property
     def metrics(self) -> DataFrame:
         """Fit quality, and the pooled leave-one-out errors beside it."""
-        fit = linear.regression_metrics(self.predictions, TARGET, "y_predicted", len(self.regressors))
         rmse, mae = self.loo_metrics
-        return fit.unionByName(self.spark.createDataFrame([("loocv_rmse", rmse), ("loocv_mae", mae)], "metric string, value double"))
+        return self.fit_metrics.unionByName(self.spark.createDataFrame([("loocv_rmse", rmse), ("loocv_mae", mae)], "metric string, value double"))
 
     @cached_property
     def loo(self) -> DataFrame:
@@ -180,7 +183,7 @@ def ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RankingRun(spark, data_dir).metrics
+    return RankingRun(spark, data_dir).fit_metrics
 
 
 def ols_loocv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,5 +259,5 @@ def ranked_zone_export(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked.write.mode("overwrite").options(**common.CSV_EXPORT).csv(path)
     back = spark.read.schema(
         "priority_rank bigint, arrondissement_code string, arrondissement_name string, priority_score double"
-    ).option("header", "true").option("escape", '"').csv(path)
+    ).options(**common.CSV_EXPORT).csv(path)
     return back.withColumn(ZONE_KEY, F.lpad(ZONE_KEY, 2, "0")).orderBy("priority_rank")

@@ -7,8 +7,7 @@
   line (splittable). One row per feature: the properties named in the schema, and the geometry
   kept as its GeoJSON text.
 * Fetched map responses: JSON documents with an ``elements`` array, one row per element in the
-  shape of the landed map tables, with its position in the response as ``elem_pos`` and the
-  file's modification time as ``fetched_at``.
+  shape of the landed map tables, with its position in the response as ``elem_pos``.
 """
 
 from __future__ import annotations
@@ -102,25 +101,40 @@ _ELEMENT = T.StructType([
 ])
 
 
-def read_map_response(spark: SparkSession, path: str, schema: T.StructType, area_name: str,
-                      query_name: str) -> DataFrame:
+#: Labels of a fetch, which its response does not hold, and the number of a document in a series.
+_LABELS = {"area_name": T.StringType(), "query_name": T.StringType(), "fetched_at": T.TimestampType(), "number": T.IntegerType()}
+#: Most elements of one document of a response.
+DOCUMENT_ELEMENTS = 1 << 20
+
+
+def read_map_response(spark: SparkSession, path: str, schema: T.StructType, labels: dict[str, str]) -> DataFrame:
     """One row per element of every fetched map response under ``path``, shaped as ``schema``.
 
-    ``elem_pos`` is the element's position in its response and ``fetched_at`` the file's
-    modification time, so a later fetch of the same area and query supersedes an earlier one.
-    Fields of ``schema`` that a response does not carry are NULL.
+    A fetch is known by its area_name, query_name and fetched_at. Each is taken from ``labels``, else from a
+    folder named ``label=value`` above the file; without either, fetched_at is the file's modification time, so
+    such files must not be copied. A response may come as a series of documents with a label ``number``.
+    ``elem_pos`` follows the order of the elements through the whole series, with gaps between documents. Fields
+    of ``schema`` that a response does not carry are NULL.
     """
-    doc = T.StructType([T.StructField("elements", T.ArrayType(_ELEMENT))])
+    doc = T.StructType([T.StructField("elements", T.ArrayType(_ELEMENT)), *[T.StructField(n, t) for n, t in _LABELS.items()]])
     raw = spark.read.schema(doc).option("multiLine", "true").json(path)
+    label = {n: F.lit(labels[n]).cast(t) if n in labels else F.col(n) for n, t in _LABELS.items()}
     exploded = raw.select(
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.posexplode("elements").alias("elem_pos", "e"),
+        label["area_name"].alias("area_name"),
+        label["query_name"].alias("query_name"),
+        F.coalesce(label["fetched_at"], F.col("_metadata.file_modification_time")).alias("fetched_at"),
+        (F.coalesce(label["number"], F.lit(0)) * DOCUMENT_ELEMENTS).alias("before"),
+        F.posexplode(
+            F.when(F.size("elements") <= DOCUMENT_ELEMENTS, F.col("elements")).when(
+                F.col("elements").isNotNull(), F.raise_error(F.lit(f"a map response has over {DOCUMENT_ELEMENTS} elements; split it"))
+            )
+        ).alias("place", "e"),
     )
     given = {
-        "area_name": F.lit(area_name),
-        "query_name": F.lit(query_name),
+        "area_name": F.col("area_name"),
+        "query_name": F.col("query_name"),
         "fetched_at": F.col("fetched_at"),
-        "elem_pos": F.col("elem_pos"),
+        "elem_pos": F.col("before") + F.col("place"),
         "osm_type": F.col("e.type"),
         "osm_id": F.col("e.id"),
         "lat": F.col("e.lat"),
