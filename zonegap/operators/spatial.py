@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonegap.functions.geometry import lambert93_xy, oriented_polygon
-from zonegap.functions.planar import EDGE, clip_pieces, with_strict_region
+from zonegap.functions.planar import EDGE, clip_pieces, ray_crosses, with_strict_region
 
 #: Side of the smallest cells in degrees; each further level has cells GROWTH times as wide.
 DEFAULT_CELL_SIZE = 0.002
@@ -34,6 +34,9 @@ DEFAULT_BROADCAST_MAX_EDGES = 2_000_000
 #: Degrees by which outlines are taken to reach further, against rounding at cell borders.
 MARGIN = 1e-9
 BLOCK = ["_level", "_cx", "_cy"]
+#: Cells in degrees in which edges of one region meet, and the distance at which a point touches an edge.
+UNION_CELL = 0.005
+TOUCH = 1e-9
 
 
 def polygon_edges(df: DataFrame, key: str, geometry: str, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -66,31 +69,83 @@ def polygon_edges(df: DataFrame, key: str, geometry: str, carry: tuple[str, ...]
     ).where((F.col("ax") != F.col("bx")) | (F.col("ay") != F.col("by")))
 
 
-def dissolve_edges(edges: DataFrame) -> DataFrame:
-    """Union of the polygons sharing a key, as boundary edges.
-
-    In a tiling, an edge shared by two members appears once in each direction and cancels. The
-    group key is the undirected edge, so hot regions spread over many groups.
-    """
+def _net_edges(edges: DataFrame) -> DataFrame:
+    """Each stretch once, with the number ``n`` by which its uses in this direction exceed those in the other."""
     a = F.struct(F.col("ax").alias("x"), F.col("ay").alias("y"))
     b = F.struct(F.col("bx").alias("x"), F.col("by").alias("y"))
-    keyed = edges.select(
-        "k",
-        F.least(a, b).alias("lo"),
-        F.greatest(a, b).alias("hi"),
-        F.when(a < b, 1).otherwise(-1).alias("dir"),
-    )
-    net = keyed.groupBy("k", "lo", "hi").agg(F.sum("dir").alias("dir")).where(F.col("dir") != 0)
-    fwd = F.col("dir") > 0
-    return net.select(
-        "k",
-        F.when(fwd, F.col("lo.x")).otherwise(F.col("hi.x")).alias("ax"),
-        F.when(fwd, F.col("lo.y")).otherwise(F.col("hi.y")).alias("ay"),
-        F.when(fwd, F.col("hi.x")).otherwise(F.col("lo.x")).alias("bx"),
-        F.when(fwd, F.col("hi.y")).otherwise(F.col("lo.y")).alias("by"),
+    n = F.col("n") if "n" in edges.columns else F.lit(1)
+    keyed = edges.select("k", F.least(a, b).alias("lo"), F.greatest(a, b).alias("hi"), F.when(a < b, n).otherwise(-n).alias("n"))
+    net = keyed.groupBy("k", "lo", "hi").agg(F.sum("n").alias("n")).where(F.col("n") != 0)
+    start, end = (F.when(F.col("n") > 0, F.col(p)).otherwise(F.col(q)) for p, q in (("lo", "hi"), ("hi", "lo")))
+    return net.select("k", start["x"].alias("ax"), start["y"].alias("ay"), end["x"].alias("bx"), end["y"].alias("by"), F.abs("n").alias("n"))
+
+
+def _cut_points(e: Column, f: Column) -> Column:
+    """Points (x, y) inside edge e where edge f ends on it or crosses it."""
+    ex, ey, fx, fy = e["bx"] - e["ax"], e["by"] - e["ay"], f["bx"] - f["ax"], f["by"] - f["ay"]
+    length = F.hypot(ex, ey)
+
+    def touches(g: Column, gx: Column, gy: Column, size: Column, x: Column, y: Column) -> Column:
+        along = ((x - g["ax"]) * gx + (y - g["ay"]) * gy) / size
+        aside = ((x - g["ax"]) * gy - (y - g["ay"]) * gx) / size
+        return (F.abs(aside) <= TOUCH) & (along > TOUCH) & (along < size - TOUCH)
+
+    ends = [F.when(touches(e, ex, ey, length, x, y), F.struct(x.alias("x"), y.alias("y"))) for x, y in ((f["ax"], f["ay"]), (f["bx"], f["by"]))]
+    turn = ex * fy - ey * fx
+    t = ((f["ax"] - e["ax"]) * fy - (f["ay"] - e["ay"]) * fx) / turn
+    u = ((f["ax"] - e["ax"]) * ey - (f["ay"] - e["ay"]) * ex) / turn
+    inside = (t * length > TOUCH) & (t * length < length - TOUCH) & (u * F.hypot(fx, fy) > TOUCH) & (u * F.hypot(fx, fy) < F.hypot(fx, fy) - TOUCH)
+    # Both edges must be cut at the same numbers, so the crossing is always taken along the lesser one.
+    first = e < f
+    x = F.when(first, e["ax"] + t * ex).otherwise(f["ax"] + u * fx)
+    y = F.when(first, e["ay"] + t * ey).otherwise(f["ay"] + u * fy)
+    return F.array_compact(F.array(*ends, F.when((turn != 0) & inside, F.struct(x.alias("x"), y.alias("y")))))
+
+
+def _cut_edges(edges: DataFrame) -> DataFrame:
+    """The edges (with n) cut wherever they meet another edge of their region, found in shared grid cells."""
+    span = lambda a, b: F.sequence(_cell(F.least(a, b) - MARGIN, UNION_CELL), _cell(F.greatest(a, b) + MARGIN, UNION_CELL))
+    edge = F.struct("ax", "ay", "bx", "by", "n").alias("e")
+    cells = edges.select("k", edge, F.explode(span("ax", "bx")).alias("cx"), "ay", "by").select("k", "e", "cx", F.explode(span("ay", "by")).alias("cy"))
+    met = cells.groupBy("k", "cx", "cy").agg(F.collect_list("e").alias("es"))  # as many as outlines have there
+    cut = F.transform("es", lambda e: F.struct(e.alias("e"), F.flatten(F.transform("es", lambda f: _cut_points(e, f))).alias("points")))
+    whole = met.select("k", F.explode(cut).alias("c")).groupBy("k", "c.e").agg(F.array_distinct(F.flatten(F.collect_list("c.points"))).alias("points"))
+    away = lambda p: F.hypot(p["x"] - F.col("e.ax"), p["y"] - F.col("e.ay"))
+    order = F.transform(F.array_sort(F.transform("points", lambda p: F.struct(away(p).alias("at"), p.alias("p")))), lambda s: s["p"])
+    a, b = (F.array(F.struct(F.col(f"e.{end}x").alias("x"), F.col(f"e.{end}y").alias("y"))) for end in "ab")
+    pieces = F.arrays_zip(F.concat(a, order).alias("a"), F.concat(order, b).alias("b"))
+    return whole.select("k", F.explode(pieces).alias("s"), "e.n").select(
+        "k", F.col("s.a.x").alias("ax"), F.col("s.a.y").alias("ay"), F.col("s.b.x").alias("bx"), F.col("s.b.y").alias("by"), "n"
     )
 
 
+def _outer_edges(pieces: DataFrame) -> DataFrame:
+    """The pieces that have their region on the left and nothing of it on the right.
+
+    A ray from a piece's middle towards +x meets as many more rising than falling edges as there are polygons
+    over that point, which tells how many lie on the piece's right.
+    """
+    edge = F.struct("ax", "ay", "bx", "by", "n")
+    rows = F.sequence(_cell(F.least("ay", "by"), UNION_CELL), _cell(F.greatest("ay", "by"), UNION_CELL))
+    bands = pieces.select("k", edge.alias("e"), F.explode(rows).alias("band")).groupBy("k", "band").agg(F.collect_list("e").alias("es"))
+    mx, my = (F.col("ax") + F.col("bx")) / 2, (F.col("ay") + F.col("by")) / 2
+    met = F.filter("es", lambda e: ray_crosses(e, mx, my) & (e != edge))
+    over = F.aggregate(met, F.lit(0).cast("long"), lambda n, e: n + F.when(e["by"] > e["ay"], e["n"]).otherwise(-e["n"]))
+    own = (F.col("by") < F.col("ay")) | ((F.col("by") == F.col("ay")) & (F.col("bx") > F.col("ax")))
+    right = over - F.when(own, F.col("n")).otherwise(0)
+    return pieces.withColumn("band", _cell(my, UNION_CELL)).join(bands, ["k", "band"]).where(right == 0).select("k", "ax", "ay", "bx", "by")
+
+
+def dissolve_edges(edges: DataFrame) -> DataFrame:
+    """Union of the polygons sharing a key, as boundary edges with the interior on the left.
+
+    An edge shared by two members appears once in each direction and cancels, which leaves little more than
+    the outline of a clean tiling. What is left is cut where edges meet, so that borders with different
+    vertices cancel too, and pieces inside an overlap are dropped. Points within 0.1 mm of an edge count as on it.
+    """
+    return _outer_edges(_net_edges(_cut_edges(_net_edges(edges))))
+
+
 def _cell(v: Column, size: Column | float) -> Column:
     return F.floor(v / size).cast("long")
 
