@@ -112,3 +112,15 @@ def test_split_and_folds_are_exact_on_large_tables(spark):
     assert members[0] == members[1] == members[2]
     folded, n = neural.assign_folds(df)
     assert folded.select("fold").distinct().count() == n == 20_000
+
+
+def test_models_trained_in_blocks_equal_those_of_one_task(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(90, 2))
+    rows = [(i, float(a), float(b), float(3 * a - b)) for i, (a, b) in enumerate(x)]
+    df = spark.createDataFrame(rows, "fold int, a double, b double, y double").repartition(5)
+    fit = lambda cells: neural.fit_mlp(df, ["a", "b"], "y", fold="fold", n_models=90, cfg=neural.MLPConfig(max_epochs=40, cells_per_task=cells))
+    whole, blocks = fit(10**6), fit(90 * 8)
+    for p, q in zip(whole.params, blocks.params, strict=True):
+        assert p.shape == q.shape
+        assert np.allclose(p, q, rtol=1e-9, atol=1e-12)

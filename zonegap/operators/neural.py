@@ -3,8 +3,9 @@
 Training rows are laid out by their own values, so the result doesn't depend on how the table was
 partitioned. Up to ``rows_per_task`` rows train in one task. More are spread over a barrier stage whose
 tasks add up their gradients in every epoch (about a second each), so that each step still follows all rows. Several models
-(one per cross-validation fold) train in the same pass: a row trains every model except its own fold's,
-so leave-one-out never copies the table per fold.
+(one per cross-validation fold) train in the same pass: a row trains every model except its own fold's.
+Leave-one-out over many rows deals its models out in blocks, each trained by a task of its own, so that no
+task holds them all; the rows are copied once per block, not per model.
 
 Scalers are fitted per model on its training rows from per-fold sums aggregated by Spark.
 Prediction is a plain column expression (``greatest(0, sum w x + b)`` per unit).
@@ -40,6 +41,8 @@ class MLPConfig:
     epsilon: float = 1e-8
     max_epochs: int = 5000
     rows_per_task: int = 1_000_000
+    #: Models times rows that one task trains together; this bounds its memory.
+    cells_per_task: int = 250_000
     tol: float = 1e-4
     n_iter_no_change: int = 10
     seed: int = 42
@@ -237,7 +240,12 @@ def fit_mlp(df: DataFrame, features: list[str], target: str, fold: str | None =
     cols = [F.col(c).cast("double").alias(c) for c in features] + [F.col(target).cast("double").alias("_y")]
     cols.append((F.col(fold) if fold else F.lit(-1)).cast("int").alias("_fold"))
     data = df.select(*cols)
-    tasks = max(1, -(-data.count() // cfg.rows_per_task))
+    rows = data.count()
+    tasks = max(1, -(-rows // cfg.rows_per_task))
+    block = max(1, cfg.cells_per_task // max(1, rows))
+    if tasks == 1 and block < n_models:
+        params = _fit_blocks(data, state, features, n_models, block, cfg)
+        return MLPModels(list(features), mu, sd, params)
     # Equal values go to the same task in the same order, however the table was partitioned.
     laid_out = data.repartition(tasks, *data.columns).sortWithinPartitions(*data.columns)
 
@@ -262,6 +270,24 @@ def fit_mlp(df: DataFrame, features: list[str], target: str, fold: str | None =
     return MLPModels(list(features), mu, sd, pickle.loads(trained[0]["blob"]) if trained else params)
 
 
+def _fit_blocks(data: DataFrame, state: dict, features: list[str], n_models: int, block: int, cfg: MLPConfig) -> list[np.ndarray]:
+    """Parameters of all models, trained ``block`` models to a task."""
+    blocks = -(-n_models // block)
+    copies = data.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).repartition(blocks, "_block")
+
+    def train(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        models = np.arange(key[0] * block, min(n_models, (key[0] + 1) * block))
+        own = {k: [p[models] for p in v] if isinstance(v, list) else v[models] for k, v in state.items()}
+        pdf = pdf.sort_values([*features, "_y", "_fold"])
+        mask = (pdf["_fold"].to_numpy()[None, :] != models[:, None]).astype(float)
+        out = train_rounds(own, pdf[features].to_numpy(float), pdf["_y"].to_numpy(float), mask, cfg, cfg.max_epochs)
+        return pd.DataFrame({"block": [key[0]], "blob": [pickle.dumps(out["params"])]})
+
+    trained = copies.groupBy("_block").applyInPandas(train, "block int, blob binary").collect()  # about 1 KB per model
+    parts = [pickle.loads(r["blob"]) for r in sorted(trained, key=lambda r: r["block"])]
+    return [np.concatenate(p) for p in zip(*parts, strict=True)]
+
+
 def train_test_split(df: DataFrame, key: str = ZONE_KEY, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Seeded, unstratified split: exactly ceil(f n) rows are 'test'.
 
