@@ -17,7 +17,7 @@ import gc
 import hashlib
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -51,6 +51,18 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+class _Known(dict):
+    """Results by key; a missing one is made when it is first asked for."""
+
+    __slots__ = ("make",)
+
+    def __init__(self, make: Callable):
+        self.make = make
+
+    def __missing__(self, key):
+        return self.make(key)
+
+
 class Transducer:
     """Lazily determinised BPE encoder over one vocabulary of byte strings with merge ranks."""
 
@@ -70,15 +82,11 @@ class Transducer:
     def _reset(self) -> None:
         start = ((-1, b"", ()),)
         self._numbers, self._states = {start: 0}, [start]
-        self._moves: dict[int, tuple[int, tuple[int, ...]]] = {}  # by state and byte: next state, and tokens now certain
+        self._moves = _Known(self._step)  # by state and byte: next state, and tokens now certain
         self._heads: dict[bytes, tuple[int, list[int]]] = {}  # where the first bytes of a piece lead
-        self._ways = 0
+        self.held = 0  # bytes of states and moves, by the measured size of their parts
         self._alike.clear()
 
-    def _bytes(self) -> int:
-        """Memory of states and moves, by the measured size of their parts."""
-        return 250 * len(self._states) + 200 * self._ways + 200 * (len(self._moves) + len(self._heads))
-
     def _merge(self, token: bytes, limit: int) -> list[bytes]:
         """Plain BPE of a short byte string, using only merges below a rank."""
         parts = [token[i : i + 1] for i in range(len(token))]
@@ -139,10 +147,10 @@ class Transducer:
         key = (partial, tuple(t for t in longer if self.stable(last, t))) if last >= 0 else (partial, tuple(longer))
         return self._alike.setdefault(key, last) if key[1] else None
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def _step(self, move: int) -> tuple[int, tuple[int, ...]]:
         """Determinise one transition: next state and the tokens that became certain."""
-        ways, added = [], bytes([byte])
-        for last, partial, pending in self._states[state]:
+        ways, added = [], bytes([move & 255])
+        for last, partial, pending in self._states[move >> 8]:
             grown = partial + added
             longer = self.longer.get(grown)
             if longer is None:
@@ -159,17 +167,16 @@ class Transducer:
         if number is None:
             number = self._numbers[key] = len(self._states)
             self._states.append(key)
-            self._ways += len(key)
-        return number << 8, tuple(certain)
+            self.held += 250 + 200 * len(key)
+        self.held += 200
+        self._moves[move] = found = number << 8, tuple(certain)
+        return found
 
     def _run(self, at: int, data: bytes, out: list[int]) -> tuple[int, list[int]]:
         """Follow the moves from a state; tokens that become certain are added to ``out``."""
         moves = self._moves
         for byte in data:
-            move = moves.get(at | byte)
-            if move is None:
-                move = moves[at | byte] = self._step(at >> 8, byte)
-            at, certain = move
+            at, certain = moves[at | byte]
             if certain:
                 out += certain
         return at, out
@@ -179,10 +186,11 @@ class Transducer:
         whole = self.ranks.get(piece)
         if whole is not None and (len(piece) == 1 or self._split(whole)):
             return [whole]
-        if self._bytes() > STATE_BYTES:
+        if self.held > STATE_BYTES:
             self._reset()
         head = self._heads.get(piece[:HEAD])
         if head is None:
+            self.held += 200
             head = self._heads[piece[:HEAD]] = self._run(0, piece[:HEAD], [])
         out: list[int] = [*head[1]]
         at = self._run(head[0], piece[HEAD:], out)[0]
@@ -198,7 +206,7 @@ class TextEncoder:
         self.transducer = Transducer({base64.b64decode(token): int(rank) for token, rank in lines})
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.words = _Known(self._word)
         self.held = 0
 
     def _remember(self, known: dict[str, bytes], text: str, ids: bytes) -> None:
@@ -234,16 +242,16 @@ class TextEncoder:
         if _INNER_SPACE.search(text):
             return self._exact(text)
         first, *rest = text.split(" ")
-        words, out = self.words, [self._exact(first)]
-        for word in rest:
-            ids = words.get(word)
-            if ids is None:
-                # ASCII letters are always one piece.
-                whole = word.isascii() and word.isalpha()
-                ids = array("i", self.transducer.encode(b" " + word.encode())).tobytes() if whole else self._exact(" " + word)
-                self._remember(words, word, ids)
-            out.append(ids)
-        return b"".join(out)
+        return self._exact(first) + b"".join(map(self.words.__getitem__, rest))
+
+    def _word(self, word: str) -> bytes:
+        """Packed ids of a word with the space before it."""
+        if word.isascii() and word.isalpha():  # ASCII letters are always one piece
+            ids = array("i", self.transducer.encode(b" " + word.encode())).tobytes()
+        else:
+            ids = self._exact(" " + word)
+        self._remember(self.words, word, ids)
+        return ids
 
 
 class Utf8Stream:
