@@ -79,3 +79,17 @@ def test_profiles_against_numpy(spark, sf0001):
     a, b = m["y_bin_count"].astype(float), m["x1_population"].astype(float)
     if a.std() > 0 and b.std() > 0:
         assert math.isclose(corr[("y_bin_count", "x1_population")], float(np.corrcoef(a, b)[0, 1]), rel_tol=1e-9)
+
+
+def test_exported_master_keeps_line_breaks_quotes_and_outer_spaces(spark, tmp_path):
+    names = [' Élysée\n"nord"; 1er ', "plain", " a\r\nb"]
+    rows = [(f"{i:02d}", name, i, 1.5, 2, 3, 0.25, 0.5, 0.0, 7) for i, name in enumerate(names)]
+    made = spark.createDataFrame(rows, master.MASTER_SCHEMA)
+    master.write_master_csv(made, str(tmp_path / "csv"))
+    back = master.read_master_csv(spark, str(tmp_path / "csv"))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, made.collect()))
+
+
+def test_fit_metrics_have_six_rows(spark, sf0001):
+    names = [r["metric"] for r in ranking.regression_metrics(spark, sf0001).collect()]
+    assert sorted(names) == ["adjusted_r2", "mae", "n_features", "n_rows", "r2", "rmse"]
