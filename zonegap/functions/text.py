@@ -51,9 +51,13 @@ def parse_number(c: Column) -> Column:
     return F.when(c.rlike(NUMBER), F.trim(c).try_cast("double"))
 
 
+def parse_plain_decimal(c: Column) -> Column:
+    """A plain decimal with a point gives its value; anything else ('1,5', '', NULL, 'NaN', words) gives NULL."""
+    return F.when(c.rlike(PLAIN_DECIMAL), F.trim(c).try_cast("double"))
+
+
 def parse_plain_decimal_or_zero(c: Column) -> Column:
-    """A plain decimal with a point gives its value; anything else ('1,5', '', NULL, 'NaN', words) gives 0."""
-    return F.coalesce(F.when(c.rlike(PLAIN_DECIMAL), F.trim(c).try_cast("double")), F.lit(0.0))
+    return F.coalesce(parse_plain_decimal(c), F.lit(0.0))
 
 
 def zone_from_number(c: Column) -> Column:

@@ -26,14 +26,21 @@ def _present(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def resolve_coordinates(df: DataFrame) -> DataFrame:
-    """Own (lat, lon) when both are present, else both from ``center``; rows still lacking one are dropped."""
+def coordinates() -> tuple[Column, Column]:
+    """Own (lat, lon) of an element when both are present, else both from ``center``."""
     own = _present(F.col("lat")) & _present(F.col("lon"))
-    lat = F.when(own, F.col("lat")).otherwise(F.col("center.lat"))
-    lon = F.when(own, F.col("lon")).otherwise(F.col("center.lon"))
+    return F.when(own, F.col("lat")).otherwise(F.col("center.lat")), F.when(own, F.col("lon")).otherwise(F.col("center.lon"))
+
+
+def located(lat: str = "lat", lon: str = "lon") -> Column:
+    return _present(F.col(lat)) & _present(F.col(lon))
+
+
+def resolve_coordinates(df: DataFrame) -> DataFrame:
+    """Elements at their resolved coordinates; rows still lacking one are dropped."""
+    lat, lon = coordinates()
     # Both columns are replaced together: the second test must still see the original lat.
-    out = df.withColumns({"lat": lat, "lon": lon})
-    return out.where(_present(F.col("lat")) & _present(F.col("lon")))
+    return df.withColumns({"lat": lat, "lon": lon}).where(located())
 
 
 def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",

@@ -44,6 +44,16 @@ def is_transport() -> Column:
     )
 
 
+def is_counted_point() -> Column:
+    """Whether a point is a target, a commerce or a station in the fetch made for it."""
+    query = F.col("query_name")
+    return (
+        ((query == TARGET_QUERY) & is_target())
+        | ((query == COMMERCE_QUERY) & is_commerce())
+        | ((query == TRANSPORT_QUERY) & is_transport())
+    )
+
+
 def is_road() -> Column:
     return (F.col("osm_type") == "way") & F.coalesce(F.col("highway").isin(ROAD_HIGHWAYS), F.lit(False))
 
