@@ -1,3 +1,4 @@
+import itertools
 import math
 
 import numpy as np
@@ -102,3 +103,27 @@ def test_rank_deficient_fit_is_the_shortest_solution_on_raw_scales(spark):
     scale = np.array([1e6, 1e6, 1.0])
     assert np.allclose(fit.coefficients * scale, [1.0, 1.0, 50.0], atol=1e-6)
     assert np.allclose(centred @ fit.coefficients, y - y.mean())
+
+
+def test_kmeans_finds_the_lowest_cost(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(9, 2)) * [1.0, 50.0]
+    df = spark.createDataFrame([(f"{i:02}", *map(float, r)) for i, r in enumerate(x)], "k string, a double, b double").repartition(4)
+    labels = {r["k"]: r["cluster_label"] for r in linear.kmeans_zones(df, ["a", "b"], key="k").collect()}
+    z = (x - x.mean(0)) / x.std(0)
+
+    def cost(groups):
+        return sum(((z[groups == g] - z[groups == g].mean(0)) ** 2).sum() for g in set(groups))
+
+    found = np.array([labels[f"{i:02}"] for i in range(9)])
+    assert labels["00"] == 1 and set(found) == {1, 2, 3}
+    assert math.isclose(cost(found), min(cost(np.array(g)) for g in itertools.product(range(3), repeat=9)), rel_tol=1e-9)
+
+
+def test_kmeans_of_copies_and_of_nothing(spark):
+    rows = [(f"{i:02}", float(min(i // 8, 2))) for i in range(20)]
+    df = spark.createDataFrame(rows, "k string, a double")
+    labels = {r["k"]: r["cluster_label"] for r in linear.kmeans_zones(df, ["a"], key="k").collect()}
+    assert labels == {k: int(a) + 1 for k, a in rows}
+    assert {r[1] for r in linear.kmeans_zones(df.where("a = 1"), ["a"], key="k").collect()} == {1}
+    assert linear.kmeans_zones(df.where("a > 5"), ["a"], key="k").count() == 0

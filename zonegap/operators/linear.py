@@ -8,11 +8,9 @@ expression evaluated by the executors.
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,26 +52,75 @@ def number_by_smallest_key(df: DataFrame, label: str, key: str, out: str) -> Dat
     return df.join(F.broadcast(numbered), label).drop(label)
 
 
+def _spread_centres(rows: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k of the rows, each drawn with a chance that grows with its squared distance from those before it."""
+    centres = rows[rng.integers(len(rows), size=1)]
+    while len(centres) < k:
+        away = ((rows[:, None] - centres) ** 2).sum(-1).min(1)
+        chance = away / away.sum() if away.sum() > 0 else None
+        centres = np.vstack([centres, rows[rng.choice(len(rows), p=chance)]])
+    return centres
+
+
+def _cluster_sums(rows: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One pass over the rows for all sets of centres.
+
+    Returns, per set and centre, the sums of the columns and the number of the rows nearest to it, and per set the
+    sum of squared distances. A task sends one row per number, whatever its rows.
+    """
+    shape = (*centres.shape[:2], centres.shape[2] + 1)
+
+    def add_up(batches):
+        sums, costs = np.zeros(shape), np.zeros(len(centres))
+        for batch in batches:
+            x = batch.to_numpy(dtype=float)
+            counted = np.column_stack([x, np.ones(len(x))])
+            for i, own in enumerate(centres):
+                away = np.stack([((x - c) ** 2).sum(1) for c in own], 1)
+                costs[i] += away.min(1).sum()
+                sums[i] += (away.argmin(1) == np.arange(len(own))[:, None]).astype(float) @ counted
+        values = np.concatenate([sums.ravel(), costs])
+        yield pd.DataFrame({"at": np.arange(len(values)), "value": values})
+
+    parts = rows.mapInPandas(add_up, "at long, value double").groupBy("at").agg(F.sum("value").alias("value"))
+    values = np.zeros(int(np.prod(shape)) + len(centres))
+    for r in parts.collect():
+        values[r["at"]] = r["value"]
+    return values[: -len(centres)].reshape(shape), values[-len(centres) :]
+
+
 def kmeans_zones(df: DataFrame, cols: list[str], k: int = 3, starts: int = 20, seed: int = 42,
-                 max_iter: int = 300, key: str = ZONE_KEY) -> DataFrame:
+                 max_iter: int = 300, key: str = ZONE_KEY, seed_rows: int = 10_000) -> DataFrame:
     """Euclidean k-means on standardized columns, best (lowest cost) of ``starts`` seeded runs.
 
-    Returns (key, cluster_label) with labels 1..K numbered by each cluster's smallest key. The
-    starts run as concurrent Spark jobs over one cached input.
+    Returns (key, cluster_label) with labels 1..K numbered by each cluster's smallest key. All runs advance
+    together, with one pass over the rows per step. They start from up to ``seed_rows`` distinct rows, picked by
+    hash; every step then counts all rows.
     """
-    z = standardize(df, cols, key)
+    z = standardize(df, cols, key).persist()
     zcols = [c + "_z" for c in cols]
-    vec = VectorAssembler(inputCols=zcols, outputCol="features").transform(z).select(key, "features").cache()
-
-    def fit(i: int):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="features").fit(vec)
-        return model.summary.trainingCost, i, model
-
-    with ThreadPoolExecutor(max_workers=min(starts, 8)) as pool:
-        fits = list(pool.map(fit, range(starts)))
-    best = min(fits, key=lambda f: (f[0], f[1]))[2]
-    pred = best.transform(vec).select(key, F.col("prediction").alias("_raw"))
-    return number_by_smallest_key(pred, "_raw", key, "cluster_label")
+    rows = z.select(*zcols)
+    picked = rows.distinct().orderBy(F.xxhash64(*zcols), *zcols).limit(seed_rows).collect()
+    if not picked:
+        return z.select(key, F.lit(None).cast("int").alias("cluster_label"))
+    seeds = np.array(picked, dtype=float)
+    centres = np.stack([_spread_centres(seeds, k, np.random.default_rng([seed, i])) for i in range(starts)])
+    costs, moving = np.full(starts, np.inf), np.arange(starts)
+    for _ in range(max_iter):
+        sums, costs[moving] = _cluster_sums(rows, centres[moving])
+        sizes = sums[:, :, -1:]
+        moved = np.where(sizes > 0, sums[:, :, :-1] / np.maximum(sizes, 1), centres[moving])
+        for i, j in zip(*np.nonzero(sizes[:, :, 0] == 0)):  # a centre without rows goes to the row farthest from all
+            moved[i, j] = seeds[((seeds[:, None] - moved[i]) ** 2).sum(-1).min(1).argmax()]
+        still = np.abs(moved - centres[moving]).max((1, 2)) <= 1e-9
+        centres[moving] = moved
+        moving = moving[~still]
+        if not len(moving):
+            break
+    best = centres[int(np.argmin(np.round(costs, 9)))]
+    away = [sum(((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(zcols, centre)), F.lit(0.0)) for centre in best]
+    nearest = F.array_min(F.array(*[F.struct(d.alias("away"), F.lit(j).alias("at")) for j, d in enumerate(away)]))
+    return number_by_smallest_key(z.select(key, nearest["at"].alias("_raw")), "_raw", key, "cluster_label")
 
 
 def dense_relabel(labels: DataFrame, label: str = "cluster_label", out: str = "cluster_number") -> DataFrame:
