@@ -12,37 +12,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zonegap.operators.ranks import quantiles
+
+#: Cells of summed values per bandwidth of the density curve, and terms of the kernel's series kept for each.
+CELLS_PER_BANDWIDTH, KERNEL_TERMS = 8, 9
+
 
 def _long(row: DataFrame, entries: list[Column]) -> DataFrame:
     return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
 def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """count, mean, sample std (NULL below 2 values), min, exact interpolated quartiles, max per column."""
+    """count, mean, sample std (NULL below 2 values), min, exact interpolated quartiles, max per column.
+
+    The quartiles are searched for in a few more passes, so that no task holds a column's values.
+    """
     aggs = []
-    for i, c in enumerate(cols):
+    for c in cols:
         x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-            F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
-        ]
-    row = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").alias("count"),
-            F.col(f"m{i}").alias("mean"),
-            F.when(F.col(f"n{i}") >= 2, F.col(f"s{i}")).alias("std"),
-            F.col(f"lo{i}").alias("min"),
-            F.col(f"q{i}")[0].alias("q25"),
-            F.col(f"q{i}")[1].alias("q50"),
-            F.col(f"q{i}")[2].alias("q75"),
-            F.col(f"hi{i}").alias("max"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    return _long(row, entries)
+        aggs += [F.count(x), F.avg(x), F.stddev_samp(x), F.min(x), F.max(x)]
+    row = df.agg(*[a.alias(f"a{i}") for i, a in enumerate(aggs)]).first()
+    stats = {c: row[5 * i : 5 * i + 5] for i, c in enumerate(cols)}
+    quartiles = quantiles(df, {c: s[0] for c, s in stats.items()}, [0.25, 0.5, 0.75])
+    rows = [(c, n, mean, std if n >= 2 else None, low, *quartiles[c], high) for c, (n, mean, std, low, high) in stats.items()]
+    numbers = ("mean", "std", "min", "q25", "q50", "q75", "max")
+    return df.sparkSession.createDataFrame(rows, "column_name string, count long, " + ", ".join(f"{c} double" for c in numbers))
 
 
 def approx_describe_columns(df: DataFrame, cols: list[str], accuracy: int = 10000) -> DataFrame:
@@ -153,21 +147,30 @@ def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced values from min to max.
 
     Bandwidth h = s n^(-1/5) with s the sample standard deviation; no rows when n < 2 or s = 0.
-    Every value contributes to every grid point through an ``explode`` of the grid indices,
-    followed by a partial-then-final sum per grid point.
+
+    Values are first summed up in cells an eighth of h wide. With z and t the distances of a grid point and of a value
+    from the middle of the value's cell, in units of h, the kernel exp(-(z - t)^2 / 2) is exp(-z^2 / 2) exp(-t^2 / 2) times
+    the series of (z t)^k / k!, so a cell needs only its sums of exp(-t^2 / 2) t^k. With nine terms each value's share is
+    off by less than a millionth of itself within 12 h, and beyond that by less than 1e-30.
     """
     x = F.col(column).cast("double")
     vals = df.where(x.isNotNull())
     n, s, lo, hi = vals.agg(F.count(x), F.stddev_samp(x), F.min(x), F.max(x)).first()
     spark = df.sparkSession
-    schema = "point_idx int, x double, density double"
     if n is None or n < 2 or not s or s <= 0:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], "point_idx int, x double, density double")
     h = s * n ** (-0.2)
     step = (hi - lo) / (points - 1) if points > 1 else 0.0
+    width = h / CELLS_PER_BANDWIDTH
+    middle = F.lit(lo) + (F.col("cell") + 0.5) * width
+    t = (F.col("v") - middle) / h
+    cells = vals.select(x.alias("v"), F.floor((x - lo) / width).alias("cell")).groupBy("cell").agg(
+        *[F.sum(F.exp(-0.5 * t * t) * F.pow(t, F.lit(k))).alias(f"m{k}") for k in range(KERNEL_TERMS)]
+    )
     grid_x = F.lit(lo) + F.col("point_idx").cast("double") * F.lit(step)
-    contrib = vals.select(x.alias("v"), F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_idx"))
-    z = (grid_x - F.col("v")) / F.lit(h)
-    kernel = F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
-    dens = contrib.groupBy("point_idx").agg((F.sum(kernel) / F.lit(n * h)).alias("density"))
+    spread = cells.withColumn("point_idx", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    z = (grid_x - middle) / h
+    series = sum((F.pow(z, F.lit(k)) * F.col(f"m{k}") / math.factorial(k) for k in range(1, KERNEL_TERMS)), F.col("m0"))
+    near = F.when(F.abs(z) < 38, F.exp(-0.5 * z * z) * series).otherwise(0.0)
+    dens = spread.groupBy("point_idx").agg((F.sum(near) / F.lit(n * h * math.sqrt(2 * math.pi))).alias("density"))
     return dens.select(F.col("point_idx").cast("int"), grid_x.alias("x"), "density").orderBy("point_idx")
