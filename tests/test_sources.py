@@ -72,3 +72,15 @@ def test_map_response_lands_like_the_table(spark, folder):
     got = {(r["osm_type"], r["osm_id"]): (r["amenity"], r["lat"], r["lon"])
            for r in landing.land_map_points(raw).collect()}
     assert got == {("node", 1): ("waste_basket", 48.85, 2.35), ("way", 7): ("waste_basket", 48.86, 2.36)}
+
+
+def test_long_series_keeps_its_order(spark, tmp_path):
+    # Elements made up for the test: two documents far into a series of small ones.
+    for number, ids in ((2_999, [7, 5]), (400_000, [6])):
+        document = tmp_path / "nodes" / "fetched_at=2026-03-01" / f"number={number}" / "response.json"
+        document.parent.mkdir(parents=True)
+        document.write_text(json.dumps({"elements": [{"type": "node", "id": i} for i in ids]}))
+    options = {"area_name": "Paris", "query_name": "commerce", "document_elements": "5000"}
+    cat = {"osm_nodes": Source("osm_nodes", "nodes", "map_response", OSM_NODES, options)}
+    rows = read_source(spark, "osm_nodes", str(tmp_path), cat).orderBy("elem_pos").collect()
+    assert [(r.elem_pos, r.osm_id) for r in rows] == [(14_995_000, 7), (14_995_001, 5), (2_000_000_000, 6)]
