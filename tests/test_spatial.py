@@ -5,10 +5,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from zonegap.functions.geometry import LAMBERT93, WGS84, polygon_area, polygon_from_geojson, project_polygon
 from zonegap.operators import spatial, zones
+from zonegap.operators.spatial import _runs, line_segments
 
 X0, Y0, W = 2.30, 48.80, 0.02
 
@@ -421,3 +423,15 @@ def test_polygon_and_segment_wider_than_the_widest_cells(spark):
     line = _line_rows(spark, [("l", [[X0 - W, Y0 + W / 2], [X0 + 3 * W, Y0 + W / 2]])])
     km = {r["region"]: r["length_km"] for r in spatial.clip_lines(line, layer, "line", ["id"]).collect()}
     assert math.isclose(km["B"], _km(spark, (X0 + W, Y0 + W / 2), (X0 + 2 * W, Y0 + W / 2)), rel_tol=1e-6)
+
+
+def test_long_line_is_searched_in_short_runs(spark):
+    # A street of 900 unit steps, then back along it in strides of 3: every stretch counts once.
+    there, back = [(float(i), 0.0) for i in range(901)], [(float(i), 0.0) for i in range(897, -1, -3)]
+    rows = spark.createDataFrame([(1, there + back)], "id int, line array<struct<x: double, y: double>>")
+    segments = line_segments(rows, "line", ["id"], dedup_retrace=True).collect()
+    assert sorted((s.ax, s.bx) for s in segments) == [(float(i), float(i + 1)) for i in range(900)]
+    runs = rows.select(F.array_sort(F.array_distinct("line")).alias("points")).select(_runs("points").alias("runs")).first().runs
+    assert [p for r in runs for p in r.points] == [Row(x=x, y=y) for x, y in there]
+    assert max(len(r.points) for r in runs) <= 31 and len(runs) <= 31
+    assert all((r.first, r.last) == (r.points[0], r.points[-1]) for r in runs)
