@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from zonegap.operators import changes, landing
-from zonegap.operators.nearest import nearest_distance
+from zonegap.operators.nearest import block_width, cell_pyramid, look_around, nearest_distance
 from zonegap.plans import layers, map_history
 from zonegap.sources.schemas import OSM_NODES
 
@@ -32,6 +32,20 @@ def test_nearest_distance_equals_brute_force(spark, spread):
         assert d == pytest.approx(np.hypot(*(t - p).T).min(), abs=1e-6)
 
 
+def test_most_places_are_settled_by_the_points_around_them(spark):
+    rng = random.Random(3)
+    spread = [(rng.uniform(0, 3000), rng.uniform(0, 3000)) for _ in range(2000)]
+    crowd = [(9000 + rng.random(), 9000 + rng.random()) for _ in range(300)]  # more than a block may list
+    points = places(spark, spread + crowd)
+    assert block_width(2300, cell_pyramid(points)) in (64.0, 128.0, 256.0)
+    asked = [(rng.uniform(200, 2800), rng.uniform(200, 2800)) for _ in range(500)] + [(9000.5, 9000.5)]
+    rows = look_around(places(spark, asked), points, 256.0).collect()
+    settled = [r for r in rows if r.settled]
+    assert len(rows) == 501 and len(settled) >= 480 and all(r.x < 9000 for r in settled)
+    for r in settled:
+        assert r.distance == pytest.approx(min(math.hypot(x - r.x, y - r.y) for x, y in spread), rel=1e-12)
+
+
 def test_nearest_distance_without_targets(spark):
     assert nearest_distance(places(spark, [(1.0, 2.0)]), places(spark, [])).count() == 0
     assert nearest_distance(places(spark, [(None, 2.0)]), places(spark, [(1.0, None), (1.0, 1.0)])).count() == 0
