@@ -103,6 +103,27 @@ def test_changes_equal_a_plain_comparison_and_replay(spark, seed):
     assert {(*pair, *e): s for pair, state in replayed.items() for e, s in state.items()} == latest
 
 
+def test_changes_move_the_rows_of_the_fetches_once(spark):
+    found = changes.element_changes(spark.createDataFrame(made_up_fetches(1), OSM_NODES))
+    found.collect()
+    ran = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].split("InMemoryRelation")[0]
+    assert ran.count("Exchange hashpartitioning") == 1
+
+
+def test_changes_of_elements_with_null_keys(spark):
+    def row(day, area, number, lat, tags):  # made up for the test
+        return (area, "commerce", START + timedelta(days=day), 0, None, number, lat, 3.0, None, tags, 1, START)
+
+    rows = [row(0, "A", None, 1.0, None), row(1, "A", None, 2.0, {}), row(1, "A", 7, 1.0, {"name": None}), row(2, "A", None, 2.0, {"name": ""})]
+    rows += [row(0, None, 1, 1.0, None), row(1, None, 1, 2.0, None)]  # fetches of no area are not compared
+    got = {tuple(r)[2:] for r in changes.element_changes(spark.createDataFrame(rows, OSM_NODES)).collect()}
+    first, second = START + timedelta(days=1), START + timedelta(days=2)
+    assert got == {
+        (first, None, None, "changed", True, False, 2.0, 3.0), (first, None, 7, "added", None, None, 1.0, 3.0),
+        (second, None, None, "changed", False, True, 2.0, 3.0), (second, None, 7, "removed", None, None, 1.0, 3.0),
+    }
+
+
 def test_latest_counts_of_the_trend_are_the_zone_counts(spark, sf0001):
     trend = map_history.zone_trend(spark, sf0001).toPandas().sort_values("fetched_at")
     steps = trend.groupby(["arrondissement_code", "area_name"])["target_count"].diff()

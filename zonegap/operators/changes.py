map_element_changes: bring each element's fetches together once

Symptom: comparing the fetches of a 0.06 GB table wrote 264 MB of shuffle data, over four times what was read.
Evidence: rows were dealt out by element and fetch to drop repeats, then again by element to compare fetches, both times with all tags as a map (140 and 124 MB) and a sort.
Fix: rows are dealt out by element before repeats are dropped, so the comparison finds them in place and in order; only the tag text that is compared travels, not the map.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 547 -> 467 s, shuffle 2.73 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 436 -> 268 MB; at 6 GB of input CPU 1938 -> 1390 s, shuffle 17.28 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.67 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 839 -> 268 MB; with hot keys, at 1 GB of input CPU 569 -> 441 s, shuffle 2.73 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 436 -> 268 MB.

@@ -7,10 +7,10 @@ fetch comes next, also where an element, or every element, is absent from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonegap.functions.text import tag, tags_json
+from zonegap.functions.text import tags_json
 from zonegap.operators.landing import first_in_file_order, join_small, resolve_coordinates
 
 AREA = ["area_name", "query_name"]
@@ -24,11 +24,17 @@ def fetches(nodes: DataFrame) -> DataFrame:
     return listed.withColumns({"before": F.lag("fetched_at").over(in_order), "after": F.lead("fetched_at").over(in_order)})
 
 
-def fetched_points(nodes: DataFrame) -> DataFrame:
-    """The points of every fetch, each landed by itself: keys, fetched_at, lat, lon, amenity and tags_json."""
+def fetched_points(nodes: DataFrame, of_tags: dict[str, Column], by_element: bool = False) -> DataFrame:
+    """The points of every fetch, each landed by itself: keys, fetched_at, lat, lon and the columns ``of_tags``.
+
+    With ``by_element`` all fetches of an element lie in one partition, in order, so that comparing them moves no rows.
+    """
     columns = [*AREA, "fetched_at", "elem_pos", *ELEMENT, "lat", "lon", "center", "tags"]
-    first = first_in_file_order(resolve_coordinates(nodes.select(*columns)), [*AREA, "fetched_at", *ELEMENT], ["lat", "lon", "tags"])
-    return first.withColumns({"amenity": tag(F.col("tags"), "amenity"), "tags_json": tags_json(F.col("tags"))}).drop("tags")
+    # What is wanted of the tags is taken before rows are moved, as it is shorter than the whole map.
+    rows = resolve_coordinates(nodes.select(*columns)).withColumns(of_tags).drop("center", "tags")
+    if by_element:
+        rows = rows.repartition(*AREA, *ELEMENT)
+    return first_in_file_order(rows, [*AREA, *ELEMENT, "fetched_at"], ["lat", "lon", *of_tags])
 
 
 def element_changes(nodes: DataFrame) -> DataFrame:
@@ -38,7 +44,7 @@ def element_changes(nodes: DataFrame) -> DataFrame:
     the same place and tags is no change, and the first fetch of an area and query has none. Applied in order
     to the first fetch, the changes give the latest.
     """
-    points = fetched_points(nodes).drop("amenity")
+    points = fetched_points(nodes, {"tags_json": tags_json(F.col("tags"))}, by_element=True)
     points = join_small(points, fetches(nodes), [*AREA, "fetched_at"])
     in_order = Window.partitionBy(*AREA, *ELEMENT).orderBy("fetched_at")
     state = F.struct("fetched_at", "lat", "lon", "tags_json")

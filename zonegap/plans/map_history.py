@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonegap.functions.geometry import lambert93_xy
+from zonegap.functions.text import tag
 from zonegap.operators import changes, nearest, selection, spatial, zones
 from zonegap.plans import common
 
@@ -20,7 +21,7 @@ def map_element_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Targets of each zone in every fetch of an area that has had any there, with the change since the fetch before."""
     nodes = common.raw(spark, data_dir, "osm_nodes").where(F.col("query_name") == selection.TARGET_QUERY)
-    targets = changes.fetched_points(nodes).where(selection.is_target())
+    targets = changes.fetched_points(nodes, {"amenity": tag(F.col("tags"), "amenity")}).where(selection.is_target())
     placed = spatial.point_in_regions(targets, common.zone_layer(spark, data_dir), "lon", "lat", "_zone")
     counts = placed.groupBy(F.col("_zone").alias(ZONE_KEY), "area_name", "fetched_at").agg(F.count(F.lit(1)).alias("n")).persist()
     # Counts are one row per zone and fetch. The points in no zone are left out here, after they were counted.
