@@ -51,6 +51,14 @@ def test_nearest_distance_without_targets(spark):
     assert nearest_distance(places(spark, [(None, 2.0)]), places(spark, [(1.0, None), (1.0, 1.0)])).count() == 0
 
 
+def test_no_search_when_the_points_around_settle_every_place(spark):
+    grid = [(10.0 * i, 10.0 * j) for i in range(40) for j in range(40)]
+    asked = [(x + 3, y + 4) for x, y in grid if 100 < min(x, y) and max(x, y) < 300]
+    found = nearest_distance(places(spark, asked + asked[:9] + [(None, 1.0), (1.0, None)]), places(spark, grid + grid[:9] + [(None, 1.0)]))
+    assert "explode(cells" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(tuple(r) for r in found.collect()) == [(x, y, 5.0) for x, y in sorted(asked)]
+
+
 def made_up_fetches(seed):
     """Fetches with repeats, late exact copies, gaps and elements without coordinates, made up for the test."""
     rng, rows = random.Random(seed), []
@@ -135,6 +143,7 @@ def test_latest_counts_of_the_trend_are_the_zone_counts(spark, sf0001):
 
 def test_distances_of_the_tables(spark, sf0001):
     got = map_history.distance_to_nearest_target(spark, sf0001)
+    assert "to_json" not in got._jdf.queryExecution().executedPlan().toString()  # the text of all tags is not worked out
     keys = got.select("area_name", "query_name", "osm_type", "osm_id")
     expected = layers.commerce_points(spark, sf0001).count() + layers.transport_points(spark, sf0001).count()
     assert got.count() == keys.distinct().count() == expected

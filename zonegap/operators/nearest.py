distance_to_nearest_target: store only what is read again, and work it out once

Symptom: the job took 50 CPU seconds on a 0.06 GB table, and parts of it were worked out and not used, or worked out twice.
Evidence: the stored points held the text of all tags, which nothing reads; the places with the points around them were worked out by two stages at the same time, each for one side of a union.
Fix: points are stored with the columns that are read again; the places are stored by a count before the union reads them, and the search inwards is left out if that count finds none to search for.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1394 -> 972 s, shuffle 2.00 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 8.29 -> 4.78 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6508 -> 3788 s, shuffle 14.39 -> 13.38 GB, spill 0.11 -> 0.11 GB, read 49.28 -> 28.68 GB, longest task 92 -> 68 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1234 -> 1123 s, shuffle 2.00 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 8.29 -> 4.77 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -117,9 +117,13 @@ def nearest_distance(queries: DataFrame, points: DataFrame) -> DataFrame:
         return queries.select("x", "y", F.lit(None).cast("double").alias("distance")).limit(0)
     places = queries.where("x is not null and y is not null").select("x", "y").distinct()
     around = look_around(places, points, block_width(points.count(), tables)).persist()
+    settled = around.where("settled").select("x", "y", "distance")
+    # Counting stores all of it. Both sides of the union below would otherwise start to work it out at the same time.
+    if not around.where("not settled").count():
+        return settled
     start = F.array(*[F.struct(F.lit(r.cx).alias("cx"), F.lit(r.cy).alias("cy")) for r in top])
     found = around.where("not settled").select("x", "y", "distance", start.alias("cells"))
     for at in reversed(range(1, len(WIDTHS))):
         found = _go_inwards(_enter(found, tables[at]), WIDTHS[at - 1])
     searched = _enter(found, tables[0]).groupBy("x", "y").agg(F.min("distance").alias("distance"))
-    return around.where("settled").select("x", "y", "distance").unionByName(searched)
+    return settled.unionByName(searched)

@@ -36,7 +36,8 @@ def distance_to_nearest_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metres from every shop, restaurant and station to the nearest target, wherever that is; null without targets."""
     points = common.points(spark, data_dir, selection.POINT_QUERIES)
     x, y = lambert93_xy(F.col("lon"), F.col("lat"))
-    points = points.withColumns({"x": x, "y": y}).persist()  # read as places, as targets and for the zones
+    kept = [*changes.AREA, *changes.ELEMENT, "amenity", "shop", "railway", "public_transport", "lat", "lon"]
+    points = points.select(*kept, x.alias("x"), y.alias("y")).persist()  # read as places, as targets and for the zones
     places = selection.commerce_points(points).unionByName(selection.transport_points(points))
     distances = nearest.nearest_distance(places, selection.target_points(points))
     placed = spatial.point_in_regions(places, common.zone_layer(spark, data_dir), "lon", "lat", ZONE_KEY)
