@@ -18,7 +18,7 @@ def places(spark, points):
     return spark.createDataFrame(points, "x double, y double")
 
 
-@pytest.mark.parametrize("spread", [5.0, 900.0, 3e5])
+@pytest.mark.parametrize("spread", [5.0, 900.0, 3e5, 2e7])
 def test_nearest_distance_equals_brute_force(spark, spread):
     rng = random.Random(7)
     crowd = [(rng.gauss(7e5, spread), rng.gauss(6.8e6, spread)) for _ in range(400)]
@@ -51,6 +51,12 @@ def test_nearest_distance_without_targets(spark):
     assert nearest_distance(places(spark, [(None, 2.0)]), places(spark, [(1.0, None), (1.0, 1.0)])).count() == 0
 
 
+def test_the_pyramid_ends_where_few_cells_are_left(spark):
+    town = places(spark, [(37.0 * i, 41.0 * j) for i in range(50) for j in range(50)])
+    assert [cells for _, cells in cell_pyramid(town)] == [2500, 29 * 32, 4 * 4]
+    assert [cells for _, cells in cell_pyramid(places(spark, []))] == [0]
+
+
 def test_no_search_when_the_points_around_settle_every_place(spark):
     grid = [(10.0 * i, 10.0 * j) for i in range(40) for j in range(40)]
     asked = [(x + 3, y + 4) for x, y in grid if 100 < min(x, y) and max(x, y) < 300]

distance_to_nearest_target: leave out far cells first, and build fewer levels of cells

Symptom: the search for the nearest target held up the job in one task of 7 s, and the many stored tables behind it filled the driver's memory until a run on a small table was stopped.
Evidence: for each place and level, the distance to all of up to 64 cells was worked out, though the bound already known excludes most; six levels of cells were stored and joined, the widest with hardly a cell in them.
Fix: cells beyond the bound along x or y are left out before distances are worked out. Levels end where no more than 64 cells are left, from which the search starts without a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1394 -> 972 s, shuffle 2.00 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 8.29 -> 4.78 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6508 -> 3788 s, shuffle 14.39 -> 13.38 GB, spill 0.11 -> 0.11 GB, read 49.28 -> 28.68 GB, longest task 92 -> 68 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1234 -> 1123 s, shuffle 2.00 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 8.29 -> 4.77 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -23,6 +23,8 @@ from zonegap.operators.landing import join_small
 WIDTHS = [2.0**n for n in (3, 6, 9, 12, 15, 18)]
 #: Cells of one width that are few enough to be broadcast; each lists at most 64 cells.
 BROADCAST_CELLS = 20_000
+#: Cells that one cell of the next width can hold.
+TOP_CELLS = 64
 #: Rounding that distances to the sides of cells may have.
 MARGIN = 1e-6
 #: Mean number of points wanted in the filled cells that blocks are made of, and the most that one may hold.
@@ -33,8 +35,11 @@ def _cell(v: Column, width: float) -> Column:
     return F.floor(v / width)
 
 
-def cell_pyramid(points: DataFrame) -> list[DataFrame]:
-    """For each width, the cells (cx, cy) filled by distinct points, with what they hold: structs of cx, cy, x, y."""
+def cell_pyramid(points: DataFrame) -> list[tuple[DataFrame, int]]:
+    """For each width, the cells (cx, cy) filled by distinct points, with what they hold (structs of cx, cy, x, y), and their number.
+
+    It ends at the first width with no more cells than one cell can hold: a search can start from all of them.
+    """
     inner = points.select(F.lit(0).cast("long").alias("cx"), F.lit(0).cast("long").alias("cy"), "x", "y")
     tables = []
     for width in WIDTHS:
@@ -42,15 +47,28 @@ def cell_pyramid(points: DataFrame) -> list[DataFrame]:
             F.collect_list(F.struct("cx", "cy", "x", "y")).alias("held")
         )
         table = table.withColumnsRenamed({"_cx": "cx", "_cy": "cy"}).persist()
-        tables.append(table)
+        tables.append((table, table.count()))
+        if tables[-1][1] <= TOP_CELLS:
+            break
         inner = table.select("cx", "cy", F.col("held")[0]["x"].alias("x"), F.col("held")[0]["y"].alias("y"))
     return tables
 
 
 def _enter(found: DataFrame, table: DataFrame) -> DataFrame:
-    """One row per place and open cell, with the distance bounded by the points that the cell shows."""
+    """One row per place and open cell, with what the cell holds."""
     entered = found.select("x", "y", "distance", F.explode("cells").alias("c")).select("x", "y", "distance", "c.cx", "c.cy")
-    seen = join_small(entered, table, ["cx", "cy"], max_rows=BROADCAST_CELLS)
+    return join_small(entered, table, ["cx", "cy"], max_rows=BROADCAST_CELLS)
+
+
+def _look(seen: DataFrame, width: float) -> DataFrame:
+    """The distance bounded by the points that are ``held``, each in a cell of this width (0 for the points themselves).
+
+    A cell whose point is further off than the bound and that width, along x or y, holds nothing nearer and is
+    left out before anything else is worked out.
+    """
+    seen = seen.withColumn("reach", F.col("distance") + width + MARGIN)
+    beside = lambda p: (F.abs(p["x"] - F.col("x")) <= F.col("reach")) & (F.abs(p["y"] - F.col("y")) <= F.col("reach"))
+    seen = seen.withColumn("held", F.filter("held", beside))
     shown = F.transform("held", lambda p: F.hypot(p["x"] - F.col("x"), p["y"] - F.col("y")))
     return seen.withColumn("distance", F.least("distance", F.array_min(shown)))
 
@@ -63,15 +81,15 @@ def _go_inwards(seen: DataFrame, width: float) -> DataFrame:
         return F.struct(c["cx"].alias("cx"), c["cy"].alias("cy"), F.hypot(*beside).alias("side"))
 
     within = lambda cells: F.filter(cells, lambda c: c["side"] <= F.col("distance") + MARGIN)
-    opened = seen.select("x", "y", "distance", within(F.transform("held", with_side)).alias("cells"))
+    opened = _look(seen, width).select("x", "y", "distance", within(F.transform("held", with_side)).alias("cells"))
     bounded = opened.groupBy("x", "y").agg(F.min("distance").alias("distance"), F.flatten(F.collect_list("cells")).alias("cells"))
     return bounded.withColumn("cells", within(F.col("cells")))
 
 
-def block_width(n: int, tables: list[DataFrame]) -> float:
+def block_width(n: int, tables: list[tuple[DataFrame, int]]) -> float:
     """Width at which filled cells hold about the wanted number of the ``n`` points, judged by the cells of the pyramid."""
-    for width, table in zip(WIDTHS, tables):
-        mean = n / max(1, table.count())
+    for width, (_, cells) in zip(WIDTHS, tables):
+        mean = n / max(1, cells)
         if mean >= BLOCK_MEAN:
             return width / 2 ** math.floor(math.log(mean / BLOCK_MEAN, 4))
     return WIDTHS[-1]
@@ -112,7 +130,7 @@ def nearest_distance(queries: DataFrame, points: DataFrame) -> DataFrame:
     """
     points = points.where("x is not null and y is not null").select("x", "y").distinct().persist()
     tables = cell_pyramid(points)
-    top = tables[-1].select("cx", "cy").collect()  # cells of 262 km: some thousand cover the Earth
+    top = tables[-1][0].select("cx", "cy", F.col("held")[0].alias("p")).collect()  # cells of 262 km at most: some thousand cover the Earth
     if not top:
         return queries.select("x", "y", F.lit(None).cast("double").alias("distance")).limit(0)
     places = queries.where("x is not null and y is not null").select("x", "y").distinct()
@@ -121,9 +139,9 @@ def nearest_distance(queries: DataFrame, points: DataFrame) -> DataFrame:
     # Counting stores all of it. Both sides of the union below would otherwise start to work it out at the same time.
     if not around.where("not settled").count():
         return settled
-    start = F.array(*[F.struct(F.lit(r.cx).alias("cx"), F.lit(r.cy).alias("cy")) for r in top])
-    found = around.where("not settled").select("x", "y", "distance", start.alias("cells"))
-    for at in reversed(range(1, len(WIDTHS))):
-        found = _go_inwards(_enter(found, tables[at]), WIDTHS[at - 1])
-    searched = _enter(found, tables[0]).groupBy("x", "y").agg(F.min("distance").alias("distance"))
+    start = F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in (("cx", r.cx), ("cy", r.cy), ("x", r.p.x), ("y", r.p.y))]) for r in top])
+    seen = around.where("not settled").select("x", "y", "distance", start.alias("held"))
+    for (table, _), width in reversed([*zip(tables, WIDTHS)]):
+        seen = _enter(_go_inwards(seen, width), table)
+    searched = _look(seen, 0.0).groupBy("x", "y").agg(F.min("distance").alias("distance"))
     return settled.unionByName(searched)
